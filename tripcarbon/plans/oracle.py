@@ -1,23 +1,24 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+"""Reference SQL (DuckDB dialect) for every query whose result SQL can state.
 
-Each query's SQL lives in a ``.sql`` file named after the query, beside the
-code that computes it; this module gathers them. The views the SQL reads are
-named after the input tables: yellow_trips, green_trips, vehicle_emissions
-and trip_files.
+The ``*_SQL`` constants live beside the code they describe, in the
+``reference_sql`` module of each package; this module gathers them by query
+name. The SQL reads views named after the input tables: yellow_trips,
+green_trips, vehicle_emissions and trip_files.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+from tripcarbon.operators import reference_sql as operators_sql
+from tripcarbon.plans import reference_sql as plans_sql
+from tripcarbon.sources import reference_sql as sources_sql
 
 
 def _gather() -> dict[str, str]:
     out: dict[str, str] = {}
-    root = resources.files("tripcarbon")
-    for pkg in ("operators", "plans", "sources"):
-        for entry in root.joinpath(pkg).iterdir():
-            if entry.name.endswith(".sql"):
-                out[entry.name[: -len(".sql")]] = entry.read_text()
+    for module in (operators_sql, plans_sql, sources_sql):
+        for name, value in vars(module).items():
+            if name.endswith("_SQL") and not name.startswith("_") and isinstance(value, str):
+                out[name[: -len("_SQL")].lower()] = value
     return out
 
 
