@@ -105,10 +105,15 @@ def year_start(year: int) -> Column:
 
 
 def source_year_of(file_name: str | Column) -> Column:
-    """The YYYY of a monthly file name such as 'yellow_tripdata_2019-04.parquet'."""
-    return F.regexp_extract(col(file_name), r"(\d{4})-(\d{2})\.parquet$", 1).try_cast("int")
+    """The YYYY of a monthly file name such as 'yellow_tripdata_2019-04.parquet'.
+
+    Taken with plain string splits (the text after the last '_' and before
+    the next '-'), which is cheaper per row than a regular expression; a name
+    without that shape gives NULL.
+    """
+    return F.substring_index(F.substring_index(col(file_name), "_", -1), "-", 1).try_cast("int")
 
 
 def source_month_of(file_name: str | Column) -> Column:
-    """The MM of a monthly file name."""
-    return F.regexp_extract(col(file_name), r"(\d{4})-(\d{2})\.parquet$", 2).try_cast("int")
+    """The MM of a monthly file name (the text after the last '-' and before the next '.')."""
+    return F.substring_index(F.substring_index(col(file_name), "-", -1), ".", 1).try_cast("int")

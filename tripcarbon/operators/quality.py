@@ -30,6 +30,7 @@ from tripcarbon.schema import (
     TRIP_KEY,
     ReportWindow,
 )
+from tripcarbon.sources.tables import materialize
 
 
 @dataclass(frozen=True)
@@ -90,39 +91,48 @@ def _long(wide: DataFrame, checks: Sequence[str], scope: Column) -> DataFrame:
     )
 
 
-def trip_checks(std: DataFrame, checks: Sequence[str] | None = None) -> DataFrame:
-    """Trip checks per fleet and file year of standardized rows, one row per scope and check.
-
-    ``checks`` picks from duplicate_rows, duplicate_keys, passengers,
-    distance, null_timestamps and duration; all by default.
-    """
-    names = list(checks or (*KEY_CHECKS, *[c.name for c in ROW_CHECKS]))
-    row_checks = [c for c in ROW_CHECKS if c.name in names]
-    scope = _scope(F.col("vehicle_type"), F.col("source_year"))
-    if not any(n in KEY_CHECKS for n in names):
-        wide = std.groupBy("vehicle_type", "source_year").agg(
+def trip_check_counts(std: DataFrame, checks: Sequence[str]) -> DataFrame:
+    """Violation counts per fleet and file year, one column per check named in ``checks``."""
+    row_checks = [c for c in ROW_CHECKS if c.name in checks]
+    if not any(n in KEY_CHECKS for n in checks):
+        return std.groupBy("vehicle_type", "source_year").agg(
             *[F.count_if(F.coalesce(c.violates(), F.lit(False))).alias(c.name) for c in row_checks]
         )
-        return _long(wide, names, scope)
     groups = std.groupBy(*STANDARD_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    wide = groups.groupBy("vehicle_type", "source_year").agg(
+    return groups.groupBy("vehicle_type", "source_year").agg(
         (F.sum("n") - F.count(F.lit(1))).alias(DUPLICATE_ROWS),
         F.count_if(F.col("n") > 1).alias(DUPLICATE_KEYS),
         *[F.sum(F.when(F.coalesce(c.violates(), F.lit(False)), F.col("n")).otherwise(0)).alias(c.name) for c in row_checks],
     )
-    return _long(wide, names, scope)
 
 
-def check_present(spark: SparkSession, trips: DataFrame, window: ReportWindow, fleets=FLEETS) -> DataFrame:
-    """One row per expected fleet and file year: violation 1 when it has no rows."""
-    present = trips.select("vehicle_type", "source_year").distinct().withColumn("_here", F.lit(True))
-    expected = (
+ALL_TRIP_CHECKS: tuple[str, ...] = (*KEY_CHECKS, *[c.name for c in ROW_CHECKS])
+
+
+def trip_checks(std: DataFrame, checks: Sequence[str] | None = None) -> DataFrame:
+    """Trip checks per fleet and file year of standardized rows, one row per scope and check.
+
+    ``checks`` picks from duplicate_rows, duplicate_keys, passengers,
+    distance, null_timestamps and duration; all by default.
+    """
+    names = list(checks or ALL_TRIP_CHECKS)
+    scope = _scope(F.col("vehicle_type"), F.col("source_year"))
+    return _long(trip_check_counts(std, names), names, scope)
+
+
+def _expected_years(spark: SparkSession, window: ReportWindow, fleets) -> DataFrame:
+    return (
         spark.range(1)
         .select(F.explode(F.array(*[F.lit(f) for f in fleets])).alias("vehicle_type"))
         .select("*", F.explode(F.sequence(F.lit(window.first), F.lit(window.last))).alias("source_year"))
     )
+
+
+def present_from(spark: SparkSession, keys: DataFrame, window: ReportWindow, fleets=FLEETS) -> DataFrame:
+    """The presence check from the distinct (vehicle_type, source_year) pairs that have rows."""
+    present = keys.select("vehicle_type", "source_year").distinct().withColumn("_here", F.lit(True))
     # The distinct (fleet, year) pairs are bounded by fleets x years present, a handful of rows.
-    joined = expected.join(F.broadcast(present), ["vehicle_type", "source_year"], "left")
+    joined = _expected_years(spark, window, fleets).join(F.broadcast(present), ["vehicle_type", "source_year"], "left")
     violations = F.when(F.col("_here").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
     return joined.select(
         _scope(F.col("vehicle_type"), F.col("source_year")).alias("scope"),
@@ -133,6 +143,11 @@ def check_present(spark: SparkSession, trips: DataFrame, window: ReportWindow, f
     )
 
 
+def check_present(spark: SparkSession, trips: DataFrame, window: ReportWindow, fleets=FLEETS) -> DataFrame:
+    """One row per expected fleet and file year: violation 1 when it has no rows."""
+    return present_from(spark, trips.select("vehicle_type", "source_year"), window, fleets)
+
+
 def _lookup_row(check: str, violations: Column) -> list[Column]:
     v = violations.cast("bigint")
     return [
@@ -182,10 +197,15 @@ def overall(checks: DataFrame) -> DataFrame:
 def quality_report(
     spark: SparkSession, clean: DataFrame, lookup: DataFrame, window: ReportWindow, fleets=FLEETS
 ) -> DataFrame:
-    """Every trip and lookup check on cleaned data, plus the overall verdict row."""
-    checks = (
-        check_present(spark, clean, window, fleets)
-        .unionByName(trip_checks(clean))
+    """Every trip and lookup check on cleaned data, plus the overall verdict row.
+
+    One aggregation over the trips yields every trip check and, from its
+    keys, the presence check; it is checkpointed, so the trips are read once.
+    """
+    wide = materialize(trip_check_counts(clean, ALL_TRIP_CHECKS))
+    checks = materialize(
+        present_from(spark, wide, window, fleets)
+        .unionByName(_long(wide, ALL_TRIP_CHECKS, _scope(F.col("vehicle_type"), F.col("source_year"))))
         .unionByName(lookup_duplicate_rows(lookup))
         .unionByName(check_lookup_ranges(lookup))
         .unionByName(check_lookup_keys(lookup))
@@ -205,11 +225,8 @@ def profile_raw_trips(spark: SparkSession, raw: DataFrame, window: ReportWindow,
         F.sum("trip_distance").alias("dist_sum"),
         F.count("trip_distance").alias("dist_n"),
     )
-    grid = (
-        spark.range(1)
-        .select(F.explode(F.array(*[F.lit(f) for f in fleets])).alias("vehicle_type"))
-        .select("*", F.explode(F.sequence(F.lit(window.first), F.lit(window.last))).alias("source_year"))
-    )
+    per_year = materialize(per_year)
+    grid = _expected_years(spark, window, fleets)
     # per_year holds at most fleets x years rows, bounded by the parameters.
     years = grid.join(F.broadcast(per_year), ["vehicle_type", "source_year"], "left").select(
         "vehicle_type",

@@ -70,7 +70,44 @@ def bucket_means(rollup: DataFrame, grain: Grain) -> DataFrame:
     )
 
 
-def heavy_light(means: DataFrame) -> DataFrame:
+def all_grain_means(rollup: DataFrame, grains: dict[str, Grain]) -> DataFrame:
+    """Bucket means of several grains in one aggregation.
+
+    Each roll-up row is exploded into one row per grain it counts for (a week
+    grain's ``keep`` may leave it out), so every grain shares one shuffle:
+    (vehicle_type, grain, ordinal, label, trips, avg_co2_kgs).
+    """
+    entries = []
+    for name, g in grains.items():
+        keep = g.keep() if g.keep is not None else F.lit(True)
+        entries.append(
+            F.when(
+                keep,
+                F.struct(
+                    F.lit(name).alias("grain"),
+                    g.ordinal().cast("bigint").alias("ordinal"),
+                    g.label().cast("string").alias("label"),
+                ),
+            )
+        )
+    exploded = rollup.select("vehicle_type", "trips", "co2_kgs", F.explode(F.array(*entries)).alias("g")).filter(
+        F.col("g").isNotNull()
+    )
+    return (
+        exploded.groupBy("vehicle_type", "g.grain", "g.ordinal", "g.label")
+        .agg(F.sum("trips").alias("trips"), F.sum("co2_kgs").alias("co2_kgs"))
+        .select(
+            "vehicle_type",
+            "grain",
+            "ordinal",
+            "label",
+            F.col("trips").cast("bigint").alias("trips"),
+            (F.col("co2_kgs") / F.col("trips")).alias("avg_co2_kgs"),
+        )
+    )
+
+
+def heavy_light(means: DataFrame, by: tuple[str, ...] = ("vehicle_type",)) -> DataFrame:
     """(vehicle_type, light, light_avg, heavy, heavy_avg) per fleet with at least one bucket."""
     light = F.min(F.struct(F.col("avg_co2_kgs").alias("v"), F.col("ordinal").alias("o"), F.col("label").alias("b")))
     heavy = F.min(
@@ -82,10 +119,10 @@ def heavy_light(means: DataFrame) -> DataFrame:
         )
     )
     return (
-        means.groupBy("vehicle_type")
+        means.groupBy(*by)
         .agg(light.alias("l"), heavy.alias("h"))
         .select(
-            "vehicle_type",
+            *by,
             F.col("l.b").alias("light"),
             F.col("l.v").alias("light_avg_co2_kgs"),
             F.col("h.b").alias("heavy"),

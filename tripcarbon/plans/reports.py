@@ -1,8 +1,9 @@
 """Emission reports over the trip fact table.
 
 The calendar reports all roll up one hourly pre-aggregation of the scoped
-fact rows, and the long-form emissions report unions them, so the fact scan
-and its shuffle run once (identical sub-plans share one exchange). The
+fact rows. Reports that read it from several branches (the long-form
+emissions report, bucket coverage) compute it once and checkpoint it, so the
+fact rows are scanned and shuffled once however many metrics follow. The
 largest trip is a top-1 per fleet: ``row_number`` filtered to 1 becomes a
 per-partition group limit before the shuffle, so each task sends at most
 one row per fleet.
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripcarbon.functions.columns import ntz_text
 from tripcarbon.plans.buckets import (
+    all_grain_means,
     bucket_means,
     heavy_light,
     hour_grain,
@@ -25,6 +27,7 @@ from tripcarbon.plans.buckets import (
 from tripcarbon.plans.scope import hourly_rollup
 from tripcarbon.plans.series import calendar_spine, co2_monthly_series
 from tripcarbon.schema import FACT_COLUMNS, FLEETS, ReportWindow
+from tripcarbon.sources.tables import materialize
 
 
 def largest_trip(scoped: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def emissions_report(spark: SparkSession, scoped: DataFrame, window: ReportWindo
     'Sun'/'Jan' label, co2 the bucket mean) and monthly_total (bucket is the
     'YYYY-Mon' period). A fleet without scoped rows has only monthly totals.
     """
-    rollup = hourly_rollup(scoped)
+    rollup = materialize(hourly_rollup(scoped))
     parts = [
         largest_trip(scoped).select(
             "vehicle_type",
@@ -82,22 +85,17 @@ def emissions_report(spark: SparkSession, scoped: DataFrame, window: ReportWindo
             F.col("trip_co2_kgs").alias("co2_kgs"),
         )
     ]
-    for name, grain in (
-        ("hour", hour_grain()),
-        ("weekday", weekday_grain()),
-        ("week", week_grain(52)),
-        ("month", month_grain()),
-    ):
-        hl = heavy_light(bucket_means(rollup, grain))
-        for side in ("light", "heavy"):
-            parts.append(
-                hl.select(
-                    "vehicle_type",
-                    F.lit(f"{side}_{name}").alias("metric"),
-                    F.col(side).cast("string").alias("bucket"),
-                    F.col(f"{side}_avg_co2_kgs").alias("co2_kgs"),
-                )
+    grains = {"hour": hour_grain(), "weekday": weekday_grain(), "week": week_grain(52), "month": month_grain()}
+    hl = heavy_light(all_grain_means(rollup, grains), by=("vehicle_type", "grain"))
+    for side in ("light", "heavy"):
+        parts.append(
+            hl.select(
+                "vehicle_type",
+                F.concat(F.lit(f"{side}_"), F.col("grain")).alias("metric"),
+                F.col(side).alias("bucket"),
+                F.col(f"{side}_avg_co2_kgs").alias("co2_kgs"),
             )
+        )
     parts.append(
         co2_monthly_series(spark, rollup, window, fleets).select(
             "vehicle_type",
@@ -120,17 +118,8 @@ def check_bucket_coverage(spark: SparkSession, rollup: DataFrame, fleets=FLEETS)
         ("week", week_grain(52), 52),
         ("month", month_grain(), 12),
     ]
-    present = None
-    for name, grain, _ in grains:
-        df = rollup if grain.keep is None else rollup.filter(grain.keep())
-        part = (
-            df.select("vehicle_type", grain.ordinal().cast("bigint").alias("b"))
-            .distinct()
-            .groupBy("vehicle_type")
-            .agg(F.count("b").alias("buckets"))
-            .withColumn("grain", F.lit(name))
-        )
-        present = part if present is None else present.unionByName(part)
+    means = all_grain_means(rollup, {name: grain for name, grain, _ in grains})
+    present = means.groupBy("vehicle_type", "grain").agg(F.count("ordinal").alias("buckets"))
     expected = calendar_spine(spark, fleets, None, months=False).select(
         "vehicle_type",
         F.explode(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripcarbon.functions.columns import month_abbrev, period_label, weekday_abbrev
 from tripcarbon.schema import FLEETS, ReportWindow
+from tripcarbon.sources.tables import materialize
 
 
 def calendar_spine(
@@ -241,6 +242,7 @@ def forecast(series: DataFrame, window: ReportWindow, horizon_months: int = 12)
     mean residual of the same calendar month. Forecasts below zero are
     clipped to 0.0, as emissions cannot be negative.
     """
+    series = materialize(series)
     trend = linear_trend(series, window).select("vehicle_type", "slope_kgs_per_month", "intercept_kgs")
     fitted = series.join(F.broadcast(trend), "vehicle_type").withColumn("t", _month_index(window))
     residual = F.col("total_co2_kgs") - (

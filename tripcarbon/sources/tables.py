@@ -36,6 +36,21 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    For small intermediates read by several branches of one report: without
+    it each branch would recompute the whole input pipeline. The eager,
+    reliable checkpoint runs one job, writes to ``spark.checkpoint.dir`` and
+    cuts the lineage, so a lost executor reads the files instead of
+    recomputing from the raw data.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/tripcarbon/{name}-{uuid.uuid4().hex[:12]}"
