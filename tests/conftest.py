@@ -6,15 +6,11 @@ import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ("yellow_trips", "green_trips", "vehicle_emissions", "trip_files")
-
-
 def _data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -53,13 +49,6 @@ def odd_dir() -> str:
     return odd if os.path.isdir(odd) else os.path.join(root, "sf0.001")
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="tripcarbon-case-")

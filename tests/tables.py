@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -165,3 +166,14 @@ def write_inputs(folder: str, yellow: list[dict], green: list[dict] | None = Non
     write(folder, "vehicle_emissions", lookup if lookup is not None else LOOKUP_ROWS, LOOKUP_SCHEMA)
     write(folder, "trip_files", files or [], FILES_SCHEMA)
     return folder
+
+
+TABLES = ("yellow_trips", "green_trips", "vehicle_emissions", "trip_files")
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with one view per input table of ``folder``."""
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con

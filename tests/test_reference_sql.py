@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck
+from tables import duck
 from tripcarbon.compare import diff_rows
 from tripcarbon.plans import jobs, pipeline
 from tripcarbon.plans.oracle import REFERENCE_SQL
