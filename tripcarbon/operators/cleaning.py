@@ -154,6 +154,11 @@ def rejected_trips(spark: SparkSession, sources: TripSources) -> DataFrame:
     return _per_fleet(spark, sources, rejected, extra={"reason": "string"})
 
 
+def rejected_by_reason(rejected_df: DataFrame) -> DataFrame:
+    """Rejected trips per fleet, file year and first failed rule: where cleaning loses rows."""
+    return rejected_df.groupBy("vehicle_type", "source_year", "reason").agg(F.count(F.lit(1)).alias("trips"))
+
+
 def cross_year_copies(clean_df: DataFrame) -> DataFrame:
     """Cleaned trips kept more than once because they arrived in files of several years.
 

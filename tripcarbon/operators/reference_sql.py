@@ -70,7 +70,7 @@ FILTER_MAX_DISTANCE_SQL = f"WITH {STANDARDIZED} SELECT * FROM standardized WHERE
 FILTER_DURATION_SQL = f"WITH {STANDARDIZED} SELECT * FROM standardized WHERE {KEEP_DURATION}"
 CLEAN_TRIPS_SQL = f"WITH {CLEANED} SELECT * FROM clean"
 
-REJECTED_TRIPS_SQL = f"""WITH {DEDUPED},
+SCREENED = DEDUPED + f""",
 screened AS (
   SELECT *, CASE
     WHEN NOT coalesce({KEEP_PASSENGERS}, false) THEN 'passengers'
@@ -79,8 +79,11 @@ screened AS (
     WHEN NOT coalesce({KEEP_DURATION}, false) THEN 'duration'
   END AS reason
   FROM deduped
-)
-SELECT * FROM screened WHERE reason IS NOT NULL"""
+)"""
+
+REJECTED_TRIPS_SQL = f"WITH {SCREENED} SELECT * FROM screened WHERE reason IS NOT NULL"
+REJECTED_BY_REASON_SQL = f"""WITH {SCREENED}
+SELECT vehicle_type, source_year, reason, count(*) AS trips FROM screened WHERE reason IS NOT NULL GROUP BY ALL"""
 
 DEDUP_LOOKUP_SQL = f"WITH {LOOKUP} SELECT * FROM lookup"
 LOAD_EMISSION_LOOKUP_SQL = DEDUP_LOOKUP_SQL

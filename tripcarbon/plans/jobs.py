@@ -139,6 +139,11 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{out}/rejected", schema)
 
 
+def rejected_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected trips counted per fleet, file year and first failed rule."""
+    return cleaning.rejected_by_reason(cleaning.rejected_trips(spark, _src(data_dir)))
+
+
 def cross_year_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips kept once per file year because they arrived in files of several years."""
     return cleaning.cross_year_copies(cleaning.clean_trips(spark, _src(data_dir)))

@@ -46,6 +46,22 @@ def largest_trip(scoped: DataFrame) -> DataFrame:
     return scoped.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(*FACT_COLUMNS)
 
 
+def rollup_and_largest(scoped: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The hourly roll-up and each fleet's largest trip, computed in one job and checkpointed.
+
+    Both come from the same scoped rows; putting them in one plan lets Spark
+    scan and deduplicate the trips once for both. The result is small: the
+    roll-up rows plus one row per fleet.
+    """
+    roll = hourly_rollup(scoped)
+    top = largest_trip(scoped)
+    both = roll.select(F.struct(*roll.columns).alias("r"), F.lit(None).cast(top.schema).alias("t")).unionByName(
+        top.select(F.lit(None).cast(roll.schema).alias("r"), F.struct(*top.columns).alias("t"))
+    )
+    both = materialize(both)
+    return both.filter(F.col("r").isNotNull()).select("r.*"), both.filter(F.col("t").isNotNull()).select("t.*")
+
+
 def avg_co2_by_hour(rollup: DataFrame) -> DataFrame:
     m = bucket_means(rollup, hour_grain())
     return m.select("vehicle_type", F.col("label").alias("hour_of_day"), "trips", "avg_co2_kgs")
@@ -76,9 +92,9 @@ def emissions_report(spark: SparkSession, scoped: DataFrame, window: ReportWindo
     'Sun'/'Jan' label, co2 the bucket mean) and monthly_total (bucket is the
     'YYYY-Mon' period). A fleet without scoped rows has only monthly totals.
     """
-    rollup = materialize(hourly_rollup(scoped))
+    rollup, largest = rollup_and_largest(scoped)
     parts = [
-        largest_trip(scoped).select(
+        largest.select(
             "vehicle_type",
             F.lit("largest_trip").alias("metric"),
             ntz_text("pickup_ts").alias("bucket"),
