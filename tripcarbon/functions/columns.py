@@ -7,6 +7,9 @@ here gives the same answer whatever the session time zone is.
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -104,6 +107,18 @@ def year_start(year: int) -> Column:
     return F.make_timestamp_ntz(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal from a naive datetime.
+
+    ``lit`` of a Python datetime makes a zoned timestamp, which a later cast
+    shifts by the session zone; building it from its fields keeps the clock.
+    """
+    seconds = Decimal(f"{value.second}.{value.microsecond:06d}")
+    return F.make_timestamp_ntz(
+        F.lit(value.year), F.lit(value.month), F.lit(value.day), F.lit(value.hour), F.lit(value.minute), F.lit(seconds)
+    )
+
+
 def source_year_of(file_name: str | Column) -> Column:
     """The YYYY of a monthly file name such as 'yellow_tripdata_2019-04.parquet'.
 

@@ -20,7 +20,7 @@ from tripcarbon.functions.columns import (
     speed_mph,
     weekday_name,
 )
-from tripcarbon.schema import FACT_COLUMNS, FACT_SCHEMA, FLEETS, MAX_BROADCAST_LOOKUP_ROWS
+from tripcarbon.schema import FACT_SCHEMA, FLEETS, MAX_BROADCAST_LOOKUP_ROWS
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,7 @@ def join_emission_factors(trips: DataFrame, lookup: DataFrame, max_rows: int = M
     """
     factors = sized_for_broadcast(co2_factors(lookup), max_rows)
     joined = trips.join(factors, on="vehicle_type", how="left")
-    cols = [c for c in trips.columns] + ["co2_kg_per_mile"]
+    cols = [*trips.columns, "co2_kg_per_mile"]
     return joined.select(*cols, (F.col("trip_distance_mi") * F.col("co2_kg_per_mile")).alias("trip_co2_kgs"))
 
 
@@ -83,5 +83,3 @@ def enrich(clean_trips: DataFrame, lookup: DataFrame, max_rows: int = MAX_BROADC
     joined = join_emission_factors(clean_trips, lookup, max_rows)
     return add_features(joined).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
 
-
-__all__ = ["FACT_COLUMNS", "add_features", "co2_factors", "enrich", "join_emission_factors", "sized_for_broadcast"]

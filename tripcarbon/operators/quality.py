@@ -27,7 +27,6 @@ from tripcarbon.schema import (
     MAX_VEHICLE_YEAR,
     MIN_VEHICLE_YEAR,
     STANDARD_COLUMNS,
-    TRIP_KEY,
     ReportWindow,
 )
 from tripcarbon.sources.tables import materialize
@@ -261,23 +260,3 @@ def lookup_stats(lookup: DataFrame) -> DataFrame:
         F.median(g).cast("double").alias("median_co2_g_per_mile"),
         F.avg("vehicle_year_avg").alias("avg_vehicle_year"),
     )
-
-
-def duplicate_key_check(std: DataFrame) -> DataFrame:
-    """Shorthand for the duplicate_keys trip check."""
-    return trip_checks(std, [DUPLICATE_KEYS])
-
-
-__all__ = [
-    "ROW_CHECKS",
-    "TRIP_KEY",
-    "check_lookup_keys",
-    "check_lookup_ranges",
-    "check_present",
-    "lookup_duplicate_rows",
-    "lookup_stats",
-    "overall",
-    "profile_raw_trips",
-    "quality_report",
-    "trip_checks",
-]

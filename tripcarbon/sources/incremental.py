@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripcarbon.functions.columns import ntz_literal
 from tripcarbon.schema import FACT_SCHEMA, RAW_SCHEMA, TripSources
 from tripcarbon.sources.files import files_to_reload
 from tripcarbon.sources.tables import overwrite_partitions, read_table, write_table
@@ -37,7 +38,7 @@ def last_checkpoint(spark: SparkSession, checkpoint_table: str) -> Column | None
         row = spark.read.schema(CHECKPOINT_SCHEMA).parquet(checkpoint_table).agg(F.max("loaded_through")).first()
     except AnalysisException:
         return None
-    return None if row is None or row[0] is None else F.lit(row[0]).cast("timestamp_ntz")
+    return None if row is None or row[0] is None else ntz_literal(row[0])
 
 
 def save_checkpoint(spark: SparkSession, checkpoint_table: str, loaded_through: Column) -> None:
@@ -62,30 +63,27 @@ def incremental_load(
     """
     trip_files = spark.read.parquet(sources.files)
     since = last_checkpoint(spark, checkpoint_table)
-    floor = since if since is not None else F.lit(None).cast("timestamp_ntz")
-    reload = files_to_reload(trip_files, F.coalesce(floor, F.make_timestamp_ntz(F.lit(1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))))
-    # One row per monthly file name: bounded by the number of files, not by trip rows.
-    reload_names = reload.select(F.col("file_name").alias("source_file"))
-    fresh = raw_trips(spark, sources).join(F.broadcast(reload_names), "source_file", "left_semi")
-    overwrite_partitions(fresh.select(*RAW_SCHEMA.fieldNames()), raw_table, RAW_PARTITIONS)
-
-    # Files republished without rows: rewrite their partitions empty.
-    present = fresh.select("source_file").distinct()
-    emptied = (
-        reload.join(present.withColumnRenamed("source_file", "file_name"), "file_name", "left_anti")
-        .select(
-            "file_name",
-            F.regexp_extract("file_name", r"^(\w+?)_tripdata_", 1).alias("colour"),
-            F.regexp_extract("file_name", r"(\d{4})-(\d{2})\.parquet$", 1).try_cast("int").alias("y"),
-            F.regexp_extract("file_name", r"(\d{4})-(\d{2})\.parquet$", 2).try_cast("int").alias("m"),
-        )
-        .collect()
-    )
+    if since is None:
+        since = F.make_timestamp_ntz(F.lit(1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    # One row per monthly file to reload: file metadata, bounded by the number of files.
+    reload = files_to_reload(trip_files, since).select("file_name", "published_at", "byte_size").collect()
+    names = [r.file_name for r in reload]
+    if names:
+        # The name list becomes a pushed-down IN filter, so only those files' rows are read.
+        fresh = raw_trips(spark, sources).filter(F.col("source_file").isin(names))
+        overwrite_partitions(fresh.select(*RAW_SCHEMA.fieldNames()), raw_table, RAW_PARTITIONS)
+
+    # A latest publication of size 0 is an empty file: its partition is rewritten empty.
     data_cols = [f for f in RAW_SCHEMA.fields if f.name not in RAW_PARTITIONS]
-    for row in emptied:
-        if row.y is None or row.m is None or not row.colour:
+    for row in reload:
+        if row.byte_size != 0:
             continue
-        path = _partition_path(raw_table, f"{row.colour}_taxi", row.y, row.m)
+        colour = row.file_name.split("_tripdata_")[0]
+        try:
+            y, m = (int(x) for x in row.file_name.rsplit("_", 1)[1].removesuffix(".parquet").split("-"))
+        except ValueError:
+            continue
+        path = _partition_path(raw_table, f"{colour}_taxi", y, m)
         try:
             spark.read.parquet(path).schema
         except AnalysisException:
@@ -93,9 +91,9 @@ def incremental_load(
         log.info("file %s republished empty; clearing its rows", row.file_name)
         spark.createDataFrame([], T.StructType(data_cols)).write.mode("overwrite").parquet(path)
 
-    newest = reload.agg(F.max("published_at")).first()[0]
+    newest = max((r.published_at for r in reload), default=None)
     if newest is not None:
-        save_checkpoint(spark, checkpoint_table, F.lit(newest))
+        save_checkpoint(spark, checkpoint_table, ntz_literal(newest))
     return read_table(spark, raw_table, RAW_SCHEMA)
 
 

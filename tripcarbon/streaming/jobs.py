@@ -192,11 +192,3 @@ def stream_file_status(
         counters.select("file_name", "publications", "last_published_at"),
     )
 
-
-__all__: list[str] = [
-    "stream_clean_trips",
-    "stream_enrich_trips",
-    "stream_file_status",
-    "stream_monthly_co2",
-    "stream_raw_trips",
-]
