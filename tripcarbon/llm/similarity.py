@@ -9,9 +9,8 @@ threshold is below a tolerance. Pairs that stay are verified on their words.
 
 Buckets never emit all their pairs. Every member is compared with the bucket's
 first and last node, which settles most groups. What is left are buckets whose
-members fell into several classes; there, each node outside the bucket's main
-class is compared with all members of other classes. So no similar pair that
-shares a bucket is left in two classes, while pairs inside one class are not listed.
+members fell into several classes; they are compared in blocks of bounded size
+until no similar pair is left in two classes. Pairs inside one class are not listed.
 """
 
 from __future__ import annotations
@@ -38,6 +37,8 @@ BANDS, BAND = 32, 5
 TOLERANCE = 1e-6
 #: MinHash values compared between two looks at the posterior.
 STEP = 16
+#: Nodes of a bucket that are compared in one task with as many others.
+BLOCK = 512
 
 _VALUES = BANDS * BAND
 _SEEDS = mix(np.arange(1, 2 * _VALUES + 1, dtype=np.uint64)).astype(np.uint32)
@@ -95,13 +96,17 @@ def fewest_matches(compared: int) -> int:
     return matches
 
 
+@lru_cache(maxsize=1)
+def _needed() -> dict[int, int]:
+    return {n: fewest_matches(n) for n in range(STEP, _VALUES + 1, STEP)}
+
+
 def _prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    needed = {n: fewest_matches(n) for n in range(STEP, _VALUES + 1, STEP)}
     for batch in batches:
         left, right = (np.array(batch.column(c).to_pylist(), f"S{_VALUES + 1}") for c in ("left", "right"))
         left, right = (x.view(np.uint8).reshape(len(x), -1) for x in (left, right))
         alive, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, int)
-        for n, least in needed.items():
+        for n, least in _needed().items():
             matches[alive] += (left[alive, n - STEP : n] == right[alive, n - STEP : n]).sum(axis=1)
             alive = alive[matches[alive] >= least]
         yield batch.select(["a", "b"]).take(pa.array(alive))
@@ -157,19 +162,58 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _left_over(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, lie in different classes and have not been compared."""
-    classed = buckets.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
-    sizes = classed.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.min("node").alias("first"), F.max("node").alias("last"))
-    mixed = sizes.groupBy("bucket").agg(
-        F.max_by("label", F.struct("n", "label")).alias("main"), F.min("first").alias("first"), F.max("last").alias("last"),
-        F.sum("n").alias("n"), F.count("*").alias("classes"),
-    )
-    members = store(classed.join(mixed.where("classes > 1 and n > 2").drop("n", "classes"), "bucket"), "mixed-buckets")
-    members = members.where("node != first and node != last")
-    outside = members.where("label != main").select("bucket", F.col("node").alias("a"), F.col("label").alias("own"))
-    pairs = outside.join(members, "bucket").where("own != label")
-    return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+def _compare_blocks(block_pair: pa.Table) -> pa.Table:
+    """Links between different classes among the nodes of one or two blocks of a bucket.
+
+    Linked classes merge on the way, so at most one link per merger comes out.
+    """
+    low, high, bucket = (block_pair.column(c)[0].as_py() for c in ("low", "high", "bucket"))
+    nodes, labels, block = (block_pair.column(c).to_numpy() for c in ("node", "label", "block"))
+    labels = labels.copy()
+    texts = block_pair.column("text").combine_chunks()
+    values = np.frombuffer(b"".join(block_pair.column("signature").to_pylist()), np.uint8).reshape(-1, _VALUES)
+    keys = pc.list_flatten(block_pair.column("bands")).to_numpy().reshape(-1, BANDS)
+    shingles = [_shingles(w, r, i) for _, _, w in pieces(texts) for r in [w.runs(SHINGLE)] for i in range(len(w.first) - 1)]
+    band = int(np.flatnonzero(keys[0] == bucket)[0])
+    links = []
+    for i in np.flatnonzero(block == low):
+        others = np.arange(i + 1, len(nodes)) if low == high else np.flatnonzero(block == high)
+        others = others[labels[others] != labels[i]]
+        matches = np.zeros(len(others), int)
+        for n, least in _needed().items():
+            matches += (values[others, n - STEP : n] == values[i, n - STEP : n]).sum(axis=1)
+            others, matches = others[matches >= least], matches[matches >= least]
+        met_before = (keys[others, :band] == keys[i, :band]).any(axis=1)
+        for j in others[~met_before]:
+            if labels[i] == labels[j]:
+                continue
+            common = len(np.intersect1d(shingles[i], shingles[j], assume_unique=True))
+            if common < THRESHOLD * (len(shingles[i]) + len(shingles[j]) - common):
+                continue
+            if jaccard(texts[int(i)].as_py(), texts[int(j)].as_py()) >= THRESHOLD:
+                links.append((min(nodes[i], nodes[j]), max(nodes[i], nodes[j])))
+                labels[labels == labels[j]] = labels[i]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_between_classes(buckets: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links that join classes whose nodes share a bucket.
+
+    ``buckets`` has each member's ``bucket`` with its ``first`` and ``last``
+    node, which all members have been compared with. A bucket is cut into
+    blocks of about ``BLOCK`` nodes and each pair of blocks is one task's work.
+    """
+    classed = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    mixed = classed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")
+    members = classed.join(mixed.where("low < high and n > 3").select("bucket", blocks), "bucket")
+    members = store(members.where("node != first and node != last").select("bucket", "node", "label", "blocks"), "mixed-buckets")
+    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    paired = members.withColumn("block", block).select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "blocks")
+    known = sketches.select(F.col("row").alias("node"), F.col("doc.text").alias("text"), "signature", "bands")
+    return paired.join(known, "node").groupBy("bucket", "low", "high").applyInArrow(_compare_blocks, "a bigint, b bigint")
 
 
 def similar_classes(docs: DataFrame) -> DataFrame:
@@ -190,12 +234,12 @@ def similar_classes(docs: DataFrame) -> DataFrame:
     nodes = store(sketches.where("shingles_id is not null").groupBy("shingles_id").agg(F.min("row").alias("node")), "nodes")
     buckets = sketches.join(nodes.select(F.col("node").alias("row")), "row").select(F.col("row").alias("node"), F.explode("bands").alias("bucket"))
     ends = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n")).where("n > 1")
-    buckets = store(buckets.join(ends, "bucket"), "buckets")
+    buckets = store(buckets.join(ends.drop("n"), "bucket"), "buckets")
     to_ends = buckets.select("node", F.explode(F.array("first", "last")).alias("end")).where("node != end")
     pairs = to_ends.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
     links = _links(pairs, sketches, "first")
-    more = _links(_left_over(buckets.select("bucket", "node"), components(links)), sketches, "more")
-    links = links.union(more)
+    between = _links_between_classes(buckets, components(links), sketches)
+    links = store(links.union(between).distinct(), "links")
     labels = components(links)
 
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
