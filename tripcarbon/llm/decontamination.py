@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tripcarbon.llm.hashing import pieces
-from tripcarbon.llm.text import store
+from tripcarbon.llm.text import schema_of, store
 
 WINDOW = 10
 SHINGLE = 3
@@ -49,8 +49,7 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def item_windows(items: DataFrame) -> DataFrame:
     """The windows of every item, with their shingles; items without words have none."""
-    kind = items.schema["item_id"].dataType.simpleString()
-    schema = f"item_id {kind}, window string, size int, run int, shingles array<bigint>"
+    schema = schema_of(items, "item_id", "window string, size int, run int, shingles array<bigint>")
     return items.select("item_id", "text").mapInArrow(_item_windows, schema)
 
 
@@ -110,9 +109,8 @@ def candidates(docs: DataFrame, table: np.ndarray, sizes: list[int]) -> DataFram
             columns = [batch.column("doc"), pa.array(counts, pa.int64()), pa.array(places, pa.list_(place))]
             yield pa.RecordBatch.from_arrays(columns, ["doc", "n_words", "places"])
 
-    doc = docs.schema["doc"].dataType.simpleString()
-    schema = f"doc {doc}, n_words bigint, places array<struct<shingle:bigint,at:int,`from`:int,words:string>>"
-    return docs.mapInArrow(find, schema)
+    places = "places array<struct<shingle:bigint,at:int,`from`:int,words:string>>"
+    return docs.mapInArrow(find, schema_of(docs, "doc", f"n_words bigint, {places}"))
 
 
 def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from tripcarbon.llm.text import schema_of
+
 BLANK = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Distinct cuts whose ids a task remembers at a time.
@@ -156,8 +158,8 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
                 lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
                 yield pa.RecordBatch.from_arrays([part.column("doc"), lists, pa.array(intact)], ["doc", "piece_ids", "intact"])
 
-    doc = docs.schema["doc"].dataType.simpleString()
-    return docs.select("text", "doc").mapInArrow(encode, f"doc {doc}, piece_ids array<int>, intact boolean")
+    schema = schema_of(docs, "doc", "piece_ids array<int>, intact boolean")
+    return docs.select("text", "doc").mapInArrow(encode, schema)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str, model_file: str | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcarbon.llm.hashing import Words, mix, pieces
-from tripcarbon.llm.text import store
+from tripcarbon.llm.text import schema_of, store
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -227,8 +227,8 @@ def similar_classes(docs: DataFrame) -> DataFrame:
     are similar to nothing. Repeated rows share a class.
     """
     sketched = docs.select(F.struct("*").alias("doc"))
-    doc = sketched.schema["doc"].dataType.simpleString()
-    sketched = sketched.mapInArrow(_sketch, f"doc {doc}, shingles_id binary, signature binary, bands array<bigint>")
+    schema = schema_of(sketched, "doc", "shingles_id binary, signature binary, bands array<bigint>")
+    sketched = sketched.mapInArrow(_sketch, schema)
     sketches = store(sketched.withColumn("row", F.monotonically_increasing_id()), "sketches")
 
     nodes = store(sketches.where("shingles_id is not null").groupBy("shingles_id").agg(F.min("row").alias("node")), "nodes")

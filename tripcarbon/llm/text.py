@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripcarbon.sources.tables import new_run_folder
 
@@ -36,9 +37,6 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def free_name(df: DataFrame, name: str) -> str:
-    """``name``, lengthened until ``df`` has no such column."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
+def schema_of(df: DataFrame, carried: str, added: str) -> T.StructType:
+    """The schema of column ``carried`` of ``df``, followed by the ``added`` columns."""
+    return T.StructType([df.schema[carried], *T.StructType.fromDDL(added)])
