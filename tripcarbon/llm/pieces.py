@@ -30,23 +30,21 @@ MODEL = "piece_bpe_32k.model"
 #: Distinct cuts whose ids a task remembers at a time.
 REMEMBERED = 300_000
 
-_KINDS = sentencepiece_model_pb2.ModelProto.SentencePiece
-
 
 class PieceCoder:
     """Encodes and decodes texts with the pieces of a serialised SentencePiece model."""
 
     def __init__(self, model: bytes):
-        proto = sentencepiece_model_pb2.ModelProto.FromString(model)
+        proto, kinds = sentencepiece_model_pb2.ModelProto.FromString(model), sentencepiece_model_pb2.ModelProto.SentencePiece
         if proto.normalizer_spec.precompiled_charsmap or proto.normalizer_spec.remove_extra_whitespaces:
             raise ValueError("models that rewrite the text are not supported")
         self.by_merging = proto.trainer_spec.model_type == proto.trainer_spec.BPE
         self.prefix = " " if proto.normalizer_spec.add_dummy_prefix else ""
-        self.scores = {p.piece: p.score for p in proto.pieces if p.type == _KINDS.NORMAL}
-        self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == _KINDS.NORMAL}
-        self.byte_ids = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == _KINDS.BYTE}
-        self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == _KINDS.UNKNOWN)
-        self.bytes = [p.piece.replace(BLANK, " ").encode() if p.type == _KINDS.NORMAL else b"" for p in proto.pieces]
+        self.scores = {p.piece: p.score for p in proto.pieces if p.type == kinds.NORMAL}
+        self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == kinds.NORMAL}
+        self.byte_ids = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE}
+        self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == kinds.UNKNOWN)
+        self.bytes = [p.piece.replace(BLANK, " ").encode() if p.type == kinds.NORMAL else b"" for p in proto.pieces]
         for value, i in self.byte_ids.items():
             self.bytes[i] = bytes([value])
         inside = any(BLANK in p.lstrip(BLANK) for p in self.ids)
