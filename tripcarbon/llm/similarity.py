@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcarbon.llm.hashing import Words, mix, pieces
-from tripcarbon.llm.text import schema_of, store
+from tripcarbon.llm.text import mark_known, schema_of, store
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -135,9 +135,11 @@ def _links(pairs: DataFrame, sketches: DataFrame, name: str) -> DataFrame:
     """The candidate pairs that are similar."""
 
     def both(p: DataFrame, column: str) -> DataFrame:
-        side = lambda end, to: sketches.select(F.col("row").alias(end), F.col(column).alias(to))
+        needed = mark_known(sketches.select("row", F.col(column).alias("value")), "row", p.select(F.explode(F.array("a", "b")))).where("known")
+        side = lambda end, to: needed.select(F.col("row").alias(end), F.col("value").alias(to))
         return p.join(side("a", "left"), "a").join(side("b", "right"), "b").select("a", "b", "left", "right")
 
+    pairs = store(pairs, f"{name}-pairs")
     close = store(both(pairs, "signature").mapInArrow(_prune, "a bigint, b bigint"), f"{name}-candidates")
     return store(both(close, "doc.text").mapInArrow(_verify, "a bigint, b bigint"), f"{name}-links")
 
@@ -212,29 +214,23 @@ def _links_between_classes(buckets: DataFrame, labels: DataFrame, sketches: Data
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     paired = members.withColumn("block", block).select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "blocks")
-    known = sketches.select(F.col("row").alias("node"), F.col("doc.text").alias("text"), "signature", "bands")
-    return paired.join(known, "node").groupBy("bucket", "low", "high").applyInArrow(_compare_blocks, "a bigint, b bigint")
+    texts = sketches.select(F.col("row").alias("node"), F.col("doc.text").alias("text"), "signature", "bands")
+    texts = mark_known(texts, "node", members.select("node")).where("known").drop("known")
+    return paired.join(texts, "node").groupBy("bucket", "low", "high").applyInArrow(_compare_blocks, "a bigint, b bigint")
 
 
-def similar_classes(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: the row in ``doc``, ``row``, ``class`` and ``n_links``.
-
-    ``docs`` needs ``text``. Rows in one class are copies or connected by
-    texts of similarity 0.8 or more; ``class`` is the smallest ``row`` in it.
-    ``n_links`` counts the links found at a row's text, at least one for every
-    text that is similar to a different one. Texts of fewer than five words are
-    similar only if all their words agree. NULL texts and texts without words
-    are similar to nothing. Repeated rows share a class.
-    """
+def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` with their sketches, and the class and number of links of each ``row``."""
     sketched = docs.select(F.struct("*").alias("doc"))
     schema = schema_of(sketched, "doc", "shingles_id binary, signature binary, bands array<bigint>")
     sketched = sketched.mapInArrow(_sketch, schema)
     sketches = store(sketched.withColumn("row", F.monotonically_increasing_id()), "sketches")
 
     nodes = store(sketches.where("shingles_id is not null").groupBy("shingles_id").agg(F.min("row").alias("node")), "nodes")
-    buckets = sketches.join(nodes.select(F.col("node").alias("row")), "row").select(F.col("row").alias("node"), F.explode("bands").alias("bucket"))
-    ends = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n")).where("n > 1")
-    buckets = store(buckets.join(ends.drop("n"), "bucket"), "buckets")
+    buckets = sketches.select("row", "bands").join(nodes.select(F.col("node").alias("row")), "row")
+    buckets = buckets.select(F.col("row").alias("node"), F.explode("bands").alias("bucket"))
+    ends = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    buckets = store(buckets.join(ends, "bucket"), "buckets")
     to_ends = buckets.select("node", F.explode(F.array("first", "last")).alias("end")).where("node != end")
     pairs = to_ends.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
     links = _links(pairs, sketches, "first")
@@ -242,22 +238,39 @@ def similar_classes(docs: DataFrame) -> DataFrame:
     links = store(links.union(between).distinct(), "links")
     labels = components(links)
 
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    of_nodes = nodes.join(labels, "node", "left").join(ends, "node", "left")
-    of_nodes = store(of_nodes.select("shingles_id", F.coalesce("label", "node").alias("class"), "n_links"), "classes")
-    return sketches.join(of_nodes, "shingles_id", "left").select(
-        "doc", "row", F.coalesce("class", "row").alias("class"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
-    )
+    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    of_nodes = nodes.join(labels, "node", "left").join(counts, "node", "left")
+    members = sketches.select("row", "shingles_id").join(of_nodes, "shingles_id", "left")
+    found = F.coalesce("label", "node", "row").alias("class"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
+    return sketches, store(members.select("row", *found), "classes")
+
+
+def similar_classes(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs``: the row in ``doc``, ``row``, ``class`` and ``n_links``.
+
+    ``docs`` needs ``text``. Rows in one class are copies or connected by
+    texts of similarity 0.8 or more; ``class`` is the smallest ``row`` in it.
+    ``n_links`` counts the links found at a row's text, at least one for every
+    text that is similar to a different one. Texts of fewer than five words are
+    similar only if all their words agree. NULL texts and texts without words
+    are similar to nothing. Repeated rows share a class.
+    """
+    sketches, members = _classes(docs)
+    return sketches.select("doc", "row").join(members, "row")
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of similar texts, with its columns unchanged."""
-    return similar_classes(docs).where("row = class").select("doc.*")
+    sketches, members = _classes(docs)
+    dropped = members.where("row != class").select("row")
+    marked = mark_known(sketches.select("doc", "row"), "row", dropped)
+    unsure = marked.where("known").join(dropped, "row", "left_anti")
+    return marked.where("not known").select("doc.*").union(unsure.select("doc.*"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of every document, named after one of its documents, and its number of links."""
-    found = similar_classes(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
-    found = store(found.select("doc.doc_id", "row", "class", "n_links"), "similar-documents")
-    names = found.where("row = class").select("class", F.col("doc_id").alias("class_id"))
-    return found.join(names, "class").select("doc_id", "class_id", "n_links")
+    sketches, members = _classes(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    ids = sketches.select("row", "doc.doc_id")
+    named = ids.select(F.col("row").alias("class"), F.col("doc_id").alias("class_id"))
+    return members.join(ids, "row").join(named, "class").select("doc_id", "class_id", "n_links")

@@ -40,3 +40,18 @@ def store(df: DataFrame, name: str) -> DataFrame:
 def schema_of(df: DataFrame, carried: str, added: str) -> T.StructType:
     """The schema of column ``carried`` of ``df``, followed by the ``added`` columns."""
     return T.StructType([df.schema[carried], *T.StructType.fromDDL(added)])
+
+
+def mark_known(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """``df`` plus ``known``: false only where ``column`` is certainly not in the one column of ``ids``.
+
+    A broadcast bit table of fixed size, two megabytes of bits, tells them
+    apart, so rows with large columns need no shuffle just to be left out.
+    """
+    slot = lambda c: F.xxhash64(c).bitwiseAND((1 << 24) - 1)
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), slot(c).bitwiseAND(63).cast("int"))
+    own = F.col(ids.columns[0])
+    table = ids.groupBy(F.shiftright(slot(own), 6).alias("word")).agg(F.bit_or(bit(own)).alias("bits"))
+    marked = df.join(F.broadcast(table), F.shiftright(slot(F.col(column)), 6) == F.col("word"), "left")
+    known = F.coalesce(F.col("bits").bitwiseAND(bit(F.col(column))) != 0, F.lit(False))
+    return marked.withColumn("known", known).drop("word", "bits")
