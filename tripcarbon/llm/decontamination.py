@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tripcarbon.llm.hashing import pieces
-from tripcarbon.llm.text import schema_of, store
+from tripcarbon.llm.text import mark_known, schema_of, store
 
 WINDOW = 10
 SHINGLE = 3
@@ -149,10 +149,11 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     covered = hits.select("row", F.greatest(new, F.lit(0)).alias("new")).groupBy("row").agg(F.sum("new").alias("n_hit"))
     ids = hits.select("row", "window").distinct().join(windows.select("window", "item_id"), "window")
     named = ids.select("row", F.col("item_id").cast("string").alias("id")).groupBy("row").agg(F.sort_array(F.collect_set("id")).alias("items"))
-    return (
-        found.drop("places").join(covered, "row", "left").join(named, "row", "left")
-        .select("doc", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
-    )
+    marked = mark_known(found.drop("places"), "row", hits.select("row"))
+    none = F.array().cast("array<string>")
+    clean = marked.where("not known").select("doc", "n_words", F.lit(0).cast("long").alias("n_hit"), none.alias("items"))
+    rest = marked.where("known").join(covered, "row", "left").join(named, "row", "left")
+    return clean.union(rest.select("doc", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long"), F.coalesce("items", none)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

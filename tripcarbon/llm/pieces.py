@@ -28,7 +28,9 @@ from tripcarbon.llm.text import schema_of
 BLANK = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Distinct cuts whose ids a task remembers at a time.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
+#: What a character without a piece costs a unigram segmentation.
+UNKNOWN_COST = 1e6
 
 
 class PieceCoder:
@@ -66,46 +68,48 @@ class PieceCoder:
             i = min(pairs)[1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
-    def _may_follow(self, before: str, piece: str) -> bool:
-        pair = (before, piece)
-        if pair not in self.apart:
-            if len(self.apart) >= REMEMBERED:
-                self.apart.clear()
-            self.apart[pair] = self._merged(before + piece) == [p for p in pair if p]
+    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether merging the pair's text ends in just these two pieces."""
+        if len(self.apart) >= REMEMBERED:
+            self.apart.clear()
+        self.apart[pair] = self._merged("".join(pair)) == [p for p in pair if p]
         return self.apart[pair]
 
     def segment(self, text: str) -> list[str]:
         """The pieces of a text, with single characters where no piece fits."""
-        lowest = float("-inf")
-        best, last = [0.0] + [lowest] * len(text), [""] * (len(text) + 1)
-        done = 0  # positions up to here are settled
-
-        def settle(upto: int) -> None:
-            nonlocal done
-            while done < upto:
-                done += 1
-                if best[done] == lowest:  # no piece ends here: an unknown character
-                    char = text[done - 1]
-                    if char not in self.scores:
-                        best[done], last[done] = best[done - 1] - 1e6, char
-
-        for end, piece in self.automaton.iter(text):
-            settle(end)
-            start = end + 1 - len(piece)
-            if best[start] == lowest:
-                continue
-            if self.by_merging:
-                if self._may_follow(last[start], piece):
-                    best[end + 1], last[end + 1] = 0.0, piece
-            elif best[start] + self.scores[piece] > best[end + 1]:
-                best[end + 1], last[end + 1] = best[start] + self.scores[piece], piece
-        settle(len(text))
+        last = self._last_by_merging(text) if self.by_merging else self._last_by_score(text)
         out, at = [], len(text)
         while at:
-            out.append(last[at])
-            at -= len(last[at])
+            out.append(last[at] or text[at - 1])
+            at -= len(out[-1])
         return out[::-1]
 
+    def _last_by_merging(self, text: str) -> list[str]:
+        """The last piece of every beginning of the text; empty after a character without a piece."""
+        last, apart = [""] * (len(text) + 1), self.apart
+        for end, piece in self.automaton.iter(text):
+            if last[end + 1]:
+                continue
+            start = end + 1 - len(piece)
+            pair = (last[start] or text[start - 1 : start], piece)
+            known = apart.get(pair)
+            if known or known is None and self._stay_apart(pair):
+                last[end + 1] = piece
+        return last
+
+    def _last_by_score(self, text: str) -> list[str]:
+        """As ``_last_by_merging``, by the highest sum of scores."""
+        best, last, done = [0.0] * (len(text) + 1), [""] * (len(text) + 1), 0
+        for end, piece in self.automaton.iter(text):
+            for gap in range(done + 1, end + 1):  # no piece ended here
+                if not last[gap]:
+                    best[gap] = best[gap - 1] - UNKNOWN_COST
+            done, start = end, end + 1 - len(piece)
+            score = best[start] + self.scores[piece]
+            if not last[end + 1] or score > best[end + 1]:
+                best[end + 1], last[end + 1] = score, piece
+        return last
+
     def _encode_cut(self, cut: str) -> bytes:
         ids: list[int] = []
         for piece in self.segment(cut):

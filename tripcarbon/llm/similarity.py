@@ -8,7 +8,7 @@ each step, a pair is dropped when the posterior probability that it reaches the
 threshold is below a tolerance. Pairs that stay are verified on their words.
 
 Buckets never emit all their pairs. Every member is compared with the bucket's
-first and last node, which settles most groups. What is left are buckets whose
+first node, which settles most groups. What is left are buckets whose
 members fell into several classes; they are compared in blocks of bounded size
 until no similar pair is left in two classes. Pairs inside one class are not listed.
 """
@@ -202,15 +202,15 @@ def _compare_blocks(block_pair: pa.Table) -> pa.Table:
 def _links_between_classes(buckets: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links that join classes whose nodes share a bucket.
 
-    ``buckets`` has each member's ``bucket`` with its ``first`` and ``last``
-    node, which all members have been compared with. A bucket is cut into
-    blocks of about ``BLOCK`` nodes and each pair of blocks is one task's work.
+    ``buckets`` has each member's ``bucket`` with its ``first`` node, which all
+    members have been compared with. A bucket is cut into blocks of about
+    ``BLOCK`` nodes and each pair of blocks is one task's work.
     """
     classed = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = classed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")
-    members = classed.join(mixed.where("low < high and n > 3").select("bucket", blocks), "bucket")
-    members = store(members.where("node != first and node != last").select("bucket", "node", "label", "blocks"), "mixed-buckets")
+    members = classed.join(mixed.where("low < high and n > 2").select("bucket", blocks), "bucket")
+    members = store(members.where("node != first").select("bucket", "node", "label", "blocks"), "mixed-buckets")
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     paired = members.withColumn("block", block).select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "blocks")
@@ -229,10 +229,9 @@ def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     nodes = store(sketches.where("shingles_id is not null").groupBy("shingles_id").agg(F.min("row").alias("node")), "nodes")
     buckets = sketches.select("row", "bands").join(nodes.select(F.col("node").alias("row")), "row")
     buckets = buckets.select(F.col("row").alias("node"), F.explode("bands").alias("bucket"))
-    ends = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    buckets = store(buckets.join(ends, "bucket"), "buckets")
-    to_ends = buckets.select("node", F.explode(F.array("first", "last")).alias("end")).where("node != end")
-    pairs = to_ends.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
+    firsts = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    buckets = store(buckets.join(firsts, "bucket"), "buckets")
+    pairs = buckets.where("first != node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = _links(pairs, sketches, "first")
     between = _links_between_classes(buckets, components(links), sketches)
     links = store(links.union(between).distinct(), "links")
