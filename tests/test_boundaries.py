@@ -165,6 +165,16 @@ def test_equal_means_pick_earliest(spark, scratch_dir):
     assert (row.light, row.heavy) == (3, 3)
 
 
+def test_equal_means_in_any_row_order(spark, scratch_dir):
+    # The same distances in every hour, each time in another order: all sums must be equal.
+    miles = [round(0.1 + 0.37 * k, 2) for k in range(40)]
+    trips = [yellow_row(f"2024-01-{1 + (k * 7 + h) % 28:02d} {h:02d}:{k:02d}:00", f"2024-01-{1 + (k * 7 + h) % 28:02d} {h:02d}:59:00",
+                        miles=miles[(k * (2 * h + 1)) % 40 if (2 * h + 1) % 5 else (k + h) % 40]) for h in range(24) for k in range(40)]
+    rollup = hourly_rollup(in_scope(_fact(spark, write_inputs(scratch_dir, trips)), ReportWindow(2024, 2024)))
+    (row,) = buckets.heavy_light(buckets.bucket_means(rollup, buckets.hour_grain())).collect()
+    assert (row.light, row.heavy) == (0, 0)
+
+
 def test_largest_trip_prefers_known_dropoff(spark, scratch_dir):
     folder = write_inputs(scratch_dir, [yellow_row("2024-01-01 05:00:00", None, miles=100.0),
                                         yellow_row("2024-01-02 05:00:00", "2024-01-02 06:00:00", miles=100.0)])

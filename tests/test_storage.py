@@ -114,3 +114,40 @@ def test_csv_round_trip(spark, small_dir, scratch_dir):
     text = [p for p in os.listdir(f"{scratch_dir}/csv") if p.endswith(".csv")]
     with open(f"{scratch_dir}/csv/{text[0]}") as fh:
         assert fh.readline().strip() == ",".join(fact.columns)
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
+    write_inputs(scratch_dir, [])
+    folder = f"{scratch_dir}/parts"
+    for month in (1, 2):
+        write(f"{folder}/yellow_trips.parquet", f"part-{month}", _month("yellow", month, 5), YELLOW_SCHEMA)
+        write(f"{folder}/green_trips.parquet", f"part-{month}", _month("green", month, 3), GREEN_SCHEMA)
+    src = TripSources(
+        yellow=f"{folder}/yellow_trips.parquet", green=f"{folder}/green_trips.parquet",
+        lookup=f"{scratch_dir}/vehicle_emissions.parquet", files=f"{scratch_dir}/trip_files.parquet",
+    )
+    got = streams.stream_clean_trips(spark, src, f"{scratch_dir}/out/clean", f"{scratch_dir}/out/_ck")
+    assert got.count() == 16 and not diff_rows(rows(got), rows(clean_trips(spark, src)))
+
+
+def test_incremental_load_follows_rows_not_sizes(spark, scratch_dir):
+    early, late = ts("2024-03-01 00:00:00"), ts("2024-04-01 00:00:00")
+    name = "yellow_tripdata_2024-{:02d}.parquet".format
+    publish = lambda i, m, at, size: (i, name(m), "yellow", 2024, m, at, size)
+    # January is published again with size 0 but has rows; February with a size but without rows (both made up).
+    files = [publish(1, 1, early, 9), publish(2, 2, early, 9), publish(3, 1, late, 0), publish(4, 2, late, 9)]
+    folder = write_inputs(scratch_dir, _month("yellow", 1, 4) + _month("yellow", 2, 3), files=files)
+    table, checkpoints = f"{scratch_dir}/out/raw", f"{scratch_dir}/out/loads"
+    write_raw_snapshot(raw_trips(spark, TripSources.in_folder(folder)), table)
+    save_checkpoint(spark, checkpoints, F.lit("2024-03-15 00:00:00"))
+    folder = write_inputs(scratch_dir, _month("yellow", 1, 6), files=files)
+    got = incremental_load(spark, TripSources.in_folder(folder), table, checkpoints)
+    assert {r[0]: r[1] for r in got.groupBy("source_month").count().collect()} == {1: 6}
+
+
+def test_partitioned_writes_make_few_files(spark, scratch_dir):
+    from tripcarbon.sources.tables import write_table
+
+    df = spark.range(4000).select("id", (F.col("id") % 5).alias("year")).repartition(40, "id")
+    write_table(df, f"{scratch_dir}/t", ["year"])
+    assert len(spark.read.parquet(f"{scratch_dir}/t").inputFiles()) <= 10

@@ -9,8 +9,6 @@ shuffle join, where adaptive execution splits the skewed fleet partitions.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +18,7 @@ from tripcarbon.functions.columns import (
     speed_mph,
     weekday_name,
 )
-from tripcarbon.schema import FACT_SCHEMA, FLEETS, MAX_BROADCAST_LOOKUP_ROWS
-
-log = logging.getLogger(__name__)
+from tripcarbon.schema import FACT_SCHEMA, FLEETS
 
 
 def co2_factors(lookup: DataFrame, fleets: tuple[str, ...] = FLEETS) -> DataFrame:
@@ -33,26 +29,13 @@ def co2_factors(lookup: DataFrame, fleets: tuple[str, ...] = FLEETS) -> DataFram
     )
 
 
-def sized_for_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast when it has at most ``max_rows`` rows.
-
-    The count runs on the small side only. Above the limit the hint is left
-    off and the planner chooses; adaptive execution handles the skew.
-    """
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    log.warning("lookup has %d rows for the join keys (limit %d); not broadcasting", n, max_rows)
-    return df
-
-
-def join_emission_factors(trips: DataFrame, lookup: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
+def join_emission_factors(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left join of trips to their CO2 factor, adding ``co2_kg_per_mile`` and ``trip_co2_kgs``.
 
     Keys compare exactly. A key held by two lookup rows doubles the trip; a
     trip without a key keeps one row with both new columns NULL.
     """
-    factors = sized_for_broadcast(co2_factors(lookup), max_rows)
+    factors = co2_factors(lookup)
     joined = trips.join(factors, on="vehicle_type", how="left")
     cols = [*trips.columns, "co2_kg_per_mile"]
     return joined.select(*cols, (F.col("trip_distance_mi") * F.col("co2_kg_per_mile")).alias("trip_co2_kgs"))
@@ -74,12 +57,12 @@ def add_features(df: DataFrame) -> DataFrame:
     )
 
 
-def enrich(clean_trips: DataFrame, lookup: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
+def enrich(clean_trips: DataFrame, lookup: DataFrame) -> DataFrame:
     """The trip fact table: one row per clean trip and matching factor row.
 
     ``source_year`` is dropped, so a trip kept in two file years gives two equal
     rows. No shuffle: projections and a broadcast hash join.
     """
-    joined = join_emission_factors(clean_trips, lookup, max_rows)
+    joined = join_emission_factors(clean_trips, lookup)
     return add_features(joined).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcarbon.functions.columns import month_abbrev, weekday_abbrev
+from tripcarbon.plans.scope import exact_mean
 
 
 @dataclass(frozen=True)
@@ -59,13 +60,13 @@ def bucket_means(rollup: DataFrame, grain: Grain) -> DataFrame:
     df = rollup if grain.keep is None else rollup.filter(grain.keep())
     return (
         df.groupBy("vehicle_type", grain.ordinal().alias("ordinal"), grain.label().alias("label"))
-        .agg(F.sum("trips").alias("trips"), F.sum("co2_kgs").alias("co2_kgs"))
+        .agg(F.sum("trips").alias("trips"), F.sum("co2_exact").alias("co2_exact"))
         .select(
             "vehicle_type",
             "ordinal",
             "label",
             F.col("trips").cast("bigint").alias("trips"),
-            (F.col("co2_kgs") / F.col("trips")).alias("avg_co2_kgs"),
+            exact_mean(F.col("co2_exact"), F.col("trips")).alias("avg_co2_kgs"),
         )
     )
 
@@ -90,19 +91,19 @@ def all_grain_means(rollup: DataFrame, grains: dict[str, Grain]) -> DataFrame:
                 ),
             )
         )
-    exploded = rollup.select("vehicle_type", "trips", "co2_kgs", F.explode(F.array(*entries)).alias("g")).filter(
+    exploded = rollup.select("vehicle_type", "trips", "co2_exact", F.explode(F.array(*entries)).alias("g")).filter(
         F.col("g").isNotNull()
     )
     return (
         exploded.groupBy("vehicle_type", "g.grain", "g.ordinal", "g.label")
-        .agg(F.sum("trips").alias("trips"), F.sum("co2_kgs").alias("co2_kgs"))
+        .agg(F.sum("trips").alias("trips"), F.sum("co2_exact").alias("co2_exact"))
         .select(
             "vehicle_type",
             "grain",
             "ordinal",
             "label",
             F.col("trips").cast("bigint").alias("trips"),
-            (F.col("co2_kgs") / F.col("trips")).alias("avg_co2_kgs"),
+            exact_mean(F.col("co2_exact"), F.col("trips")).alias("avg_co2_kgs"),
         )
     )
 

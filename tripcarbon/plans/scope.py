@@ -14,7 +14,7 @@ is aggregated once, map-side first, and the reports work on the small result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcarbon.functions.columns import year_start
@@ -40,6 +40,16 @@ def any_year(fact: DataFrame, fleets: tuple[str, ...] = FLEETS) -> DataFrame:
     )
 
 
+def exact_sum(column: str) -> Column:
+    """Sum to ten decimals, the same whatever order the rows come in, so that ties are ties."""
+    return F.sum(F.col(column).try_cast("decimal(20,10)"))
+
+
+def exact_mean(total: Column, count: Column) -> Column:
+    """Mean of an exact sum; equal for equal ratios."""
+    return (total.cast("decimal(28,10)") / count.cast("decimal(12,0)")).cast("double")
+
+
 def hourly_rollup(scoped: DataFrame) -> DataFrame:
     """Sums and counts by (vehicle_type, trip_date, hour_of_day) of scoped fact rows.
 
@@ -54,6 +64,7 @@ def hourly_rollup(scoped: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("trip_co2_kgs").alias("co2_kgs"),
+        exact_sum("trip_co2_kgs").alias("co2_exact"),
         F.sum("trip_distance_mi").alias("miles"),
         F.sum("avg_mph").alias("mph_sum"),
         F.count("avg_mph").alias("mph_n"),

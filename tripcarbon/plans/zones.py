@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripcarbon.functions.columns import year_start
 from tripcarbon.operators.cleaning import clean
 from tripcarbon.operators.enrichment import join_emission_factors
+from tripcarbon.plans.scope import exact_sum
 from tripcarbon.schema import FLEETS, ReportWindow, TripSources
 from tripcarbon.sources.trips import standardized_trips
 
@@ -38,7 +39,7 @@ def zone_totals(zones: DataFrame) -> DataFrame:
     """Trips, total and mean CO2 per fleet and pickup zone."""
     return zones.groupBy("vehicle_type", "pu_location_id").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum("trip_co2_kgs").alias("total_co2_kgs"),
+        exact_sum("trip_co2_kgs").cast("double").alias("total_co2_kgs"),
         F.avg("trip_co2_kgs").alias("avg_co2_kgs"),
     )
 

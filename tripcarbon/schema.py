@@ -29,9 +29,6 @@ MAX_VEHICLE_YEAR = 2035
 DEFAULT_FIRST_YEAR = 2015
 DEFAULT_LAST_YEAR = 2024
 
-# Largest lookup (after narrowing to the fleets) that is broadcast to the trips.
-MAX_BROADCAST_LOOKUP_ROWS = 100_000
-
 TRIP_KEY: tuple[str, ...] = ("pickup_ts", "dropoff_ts", "passenger_count", "trip_distance_mi")
 PARTITION_KEY: tuple[str, ...] = ("vehicle_type", "source_year")
 DEDUP_KEY: tuple[str, ...] = PARTITION_KEY + TRIP_KEY

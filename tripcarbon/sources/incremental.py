@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripcarbon.functions.columns import ntz_literal
+from tripcarbon.functions.columns import ntz_literal, year_start
 from tripcarbon.schema import FACT_SCHEMA, RAW_SCHEMA, TripSources
 from tripcarbon.sources.files import files_to_reload
 from tripcarbon.sources.tables import overwrite_partitions, read_table, write_table
@@ -66,17 +66,19 @@ def incremental_load(
     if since is None:
         since = F.make_timestamp_ntz(F.lit(1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     # One row per monthly file to reload: file metadata, bounded by the number of files.
-    reload = files_to_reload(trip_files, since).select("file_name", "published_at", "byte_size").collect()
+    reload = files_to_reload(trip_files, since).select("file_name", "published_at").collect()
     names = [r.file_name for r in reload]
+    filled: set[str] = set()
     if names:
         # The name list becomes a pushed-down IN filter, so only those files' rows are read.
         fresh = raw_trips(spark, sources).filter(F.col("source_file").isin(names))
+        filled = {r.source_file for r in fresh.select("source_file").distinct().collect()}
         overwrite_partitions(fresh.select(*RAW_SCHEMA.fieldNames()), raw_table, RAW_PARTITIONS)
 
-    # A latest publication of size 0 is an empty file: its partition is rewritten empty.
+    # A reloaded file without any row left keeps no rows from earlier publications.
     data_cols = [f for f in RAW_SCHEMA.fields if f.name not in RAW_PARTITIONS]
     for row in reload:
-        if row.byte_size != 0:
+        if row.file_name in filled:
             continue
         colour = row.file_name.split("_tripdata_")[0]
         try:
@@ -88,7 +90,7 @@ def incremental_load(
             spark.read.parquet(path).schema
         except AnalysisException:
             continue
-        log.info("file %s republished empty; clearing its rows", row.file_name)
+        log.info("file %s has no rows now; clearing its rows", row.file_name)
         spark.createDataFrame([], T.StructType(data_cols)).write.mode("overwrite").parquet(path)
 
     newest = max((r.published_at for r in reload), default=None)
@@ -105,7 +107,8 @@ def refresh_fact_partition(
     Only that partition is overwritten, from ``fact_rows`` filtered to it; a
     rerun writes the same rows again.
     """
-    part = fact_rows.filter((F.col("vehicle_type") == fleet) & (F.col("trip_year") == year))
+    in_year = (F.col("pickup_ts") >= year_start(year)) & (F.col("pickup_ts") < year_start(year + 1))  # reaches the trip scan
+    part = fact_rows.filter((F.col("vehicle_type") == fleet) & (F.col("trip_year") == year) & in_year)
     has_rows = part.limit(1).count() > 0
     if has_rows:
         overwrite_partitions(part, fact_table, ["vehicle_type", "trip_year"])

@@ -58,6 +58,9 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet, partitioned by ``partition_by``; overwrite replaces the whole table."""
+    if partition_by:
+        # Gathers each partition's rows in few tasks and splits large ones, instead of a file per task and folder.
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -66,6 +69,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions that ``df`` has rows for; the others stay as they were."""
+    df = df.hint("rebalance", *partition_by)
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 

@@ -20,9 +20,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripcarbon.operators.cleaning import apply_rules
-from tripcarbon.operators.enrichment import add_features, co2_factors, sized_for_broadcast
+from tripcarbon.operators.enrichment import add_features, co2_factors
 from tripcarbon.plans.scope import in_scope
 from tripcarbon.schema import (
     DEDUP_KEY,
@@ -44,16 +45,22 @@ def read_stream(spark: SparkSession, path: str) -> DataFrame:
 
     The schema is taken from the files present when the stream is defined.
     """
-    folder, pattern = (path, None) if not path.endswith(".parquet") else os.path.split(path)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    df = reader.parquet(folder)
+    table = spark.read.parquet(path)
+    df = _stream_files(spark, path, table.inputFiles(), table.schema)
     if "source_file" not in df.columns:
         df = df.withColumn("source_file", F.col("_metadata.file_name"))
     return df
 
 
+def _stream_files(spark: SparkSession, path: str, files: list[str], schema: T.StructType) -> DataFrame:
+    """Stream a table's folder, or its parent folder if the table is a single file, as Spark requires."""
+    folder, name = os.path.split(path.rstrip("/"))
+    reader = spark.readStream.schema(schema)
+    if len(files) == 1 and os.path.basename(os.path.dirname(files[0])) != name and os.path.basename(files[0]) == name:
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
 def _fleet_streams(spark: SparkSession, sources: TripSources) -> dict[str, DataFrame]:
     return {fleet: read_stream(spark, path) for fleet, path in sources.trips().items()}
 
@@ -75,7 +82,7 @@ def clean_trip_stream(spark: SparkSession, sources: TripSources) -> DataFrame:
 
 def fact_stream(spark: SparkSession, sources: TripSources) -> DataFrame:
     """Streamed clean trips joined to the static lookup and enriched into fact rows."""
-    factors = sized_for_broadcast(co2_factors(load_emission_lookup(spark, sources.lookup)))
+    factors = co2_factors(load_emission_lookup(spark, sources.lookup))
     joined = clean_trip_stream(spark, sources).join(factors, "vehicle_type", "left")
     joined = joined.withColumn("trip_co2_kgs", F.col("trip_distance_mi") * F.col("co2_kg_per_mile"))
     return add_features(joined).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
@@ -163,9 +170,7 @@ def file_counter_stream(spark: SparkSession, sources: TripSources) -> DataFrame:
         for df in _fleet_streams(spark, sources).values()
     )
     pubs = (
-        spark.readStream.schema(TRIP_FILES_SCHEMA)
-        .option("pathGlobFilter", os.path.basename(sources.files))
-        .parquet(os.path.dirname(sources.files))
+        _stream_files(spark, sources.files, spark.read.parquet(sources.files).inputFiles(), TRIP_FILES_SCHEMA)
         .select(
             "file_name",
             F.lit(0).cast("bigint").alias("rows"),
