@@ -161,7 +161,7 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
 
-    one_each = archives.repartition(F.col("archive"))
+    one_each = archives.repartition(max(archives.count(), 1))  # each stream is a task's work
     return store(one_each.mapInArrow(rewrite, "archive string, offset bigint, length bigint, record string"), "archive-index")
 
 
