@@ -168,12 +168,12 @@ def write_inputs(folder: str, yellow: list[dict], green: list[dict] | None = Non
     return folder
 
 
-TABLES = ("yellow_trips", "green_trips", "vehicle_emissions", "trip_files")
+TABLES = ("yellow_trips", "green_trips", "vehicle_emissions", "trip_files", "file_manifests")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per input table of ``folder``."""
     con = duckdb.connect()
-    for t in TABLES:
+    for t in (t for t in TABLES if os.path.exists(f"{folder}/{t}.parquet")):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con

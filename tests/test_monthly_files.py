@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from tables import YELLOW_SCHEMA, yellow_row
 from tripcarbon.schema import RAW_COLUMNS, ReportWindow
-from tripcarbon.sources.monthly import load_monthly_folder
+from tripcarbon.sources.monthly import read_monthly_folder
 
 
 def _month(m: int, n: int):
@@ -28,19 +28,21 @@ def test_drifting_months_load_and_report_status(spark, scratch_dir):
     # February: double passengers, columns reordered and one extra column.
     feb = pa.Table.from_pylist(_month(2, 2), schema=YELLOW_SCHEMA)
     feb = feb.select(list(reversed(feb.column_names))).append_column("extra_note", pa.array(["x", "y"]))
+    feb = feb.rename_columns([c.upper() for c in feb.column_names])
     pq.write_table(feb, f"{folder}/yellow_tripdata_2024-02.parquet")
     # March: junk bytes made up for the test.
     with open(f"{folder}/yellow_tripdata_2024-03.parquet", "wb") as fh:
         fh.write(b"not a parquet file")
-    raw, status = load_monthly_folder(spark, folder, "yellow_taxi", ReportWindow(2024, 2024))
+    open(f"{folder}/yellow_tripdata_2024-04.parquet", "wb").close()
+    raw, status = read_monthly_folder(spark, folder, ReportWindow(2024, 2024))
     got = raw.collect()
     assert raw.columns == list(RAW_COLUMNS)
     assert len(got) == 5
     assert sorted(r.passenger_count for r in got) == [1.0, 1.0, 2.0, 2.0, 3.0]
     assert {r.source_month for r in got} == {1, 2}
-    st = {r.file_name: r.status for r in status.collect()}
-    assert st["yellow_tripdata_2024-01.parquet"] == "loaded"
-    assert st["yellow_tripdata_2024-02.parquet"] == "loaded"
-    assert st["yellow_tripdata_2024-03.parquet"] == "unreadable"
-    assert st["yellow_tripdata_2024-04.parquet"] == "missing"
-    assert len(st) == 12
+    st = {(r.taxi_color, r.file_month): (r.status, r.rows) for r in status.collect()}
+    assert st["yellow", 1] == ("loaded", 3)
+    assert st["yellow", 2] == ("loaded", 2)
+    assert st["yellow", 3] == st["yellow", 4] == ("unreadable", 0)
+    assert st["yellow", 5] == st["green", 1] == ("missing", 0)
+    assert len(st) == 24

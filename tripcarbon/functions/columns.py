@@ -50,8 +50,10 @@ def speed_mph(miles: str | Column, seconds: Column) -> Column:
     return F.when(seconds > 0, col(miles) / hours)
 
 
-def trip_date(pickup: str | Column = "pickup_ts") -> Column:
-    return F.to_date(col(pickup))
+def wall_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time, whatever the session zone."""
+    seconds_of_minute = F.extract(F.lit("SECOND"), col(ts))
+    return F.unix_timestamp(col(ts)) * 1_000_000 + (seconds_of_minute * 1_000_000 % 1_000_000).cast("bigint")
 
 
 def weekday_name(pickup: str | Column = "pickup_ts") -> Column:

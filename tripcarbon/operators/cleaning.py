@@ -10,15 +10,15 @@ scans, so the shuffle only carries rows that survive.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcarbon.functions.columns import duration_in_range, duration_seconds
-from tripcarbon.schema import MAX_TRIP_MILES, STANDARD_COLUMNS, TRIP_KEY, TripSources
-from tripcarbon.sources.trips import conform, fleet_sources, standardize, union_all
+from tripcarbon.schema import MAX_TRIP_MILES, TRIP_KEY, TripSources
+from tripcarbon.sources.trips import absent_columns, fleet_sources, standardized_trips
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +76,27 @@ def applicable(df: DataFrame, rules: Iterable[Rule]) -> list[Rule]:
     return out
 
 
+def rules_for(absent: Mapping[str, Iterable[str]], rules: Iterable[Rule] = RULES) -> list[Rule]:
+    """The rules, each without the fleets whose files lack a column that it reads.
+
+    Such a fleet's column is NULL in every row, so the rule would remove the
+    whole fleet. ``absent`` names the missing columns per fleet.
+    """
+    out = []
+    for rule in rules:
+        exempt = [fleet for fleet, missing in absent.items() if set(missing) & set(rule.columns)]
+        if exempt:
+            log.warning("skipping rule %s for %s: column(s) %s absent", rule.name, ", ".join(exempt), ", ".join(rule.columns))
+            rule = replace(rule, keep=lambda keep=rule.keep, fleets=exempt: F.col("vehicle_type").isin(fleets) | keep())
+        out.append(rule)
+    return out
+
+
+def source_rules(spark: SparkSession, sources: TripSources) -> list[Rule]:
+    """The rules as they apply to the columns that ``sources`` have."""
+    return rules_for(absent_columns(fleet_sources(spark, sources)))
+
+
 def apply_rules(df: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Keep the rows that pass every applicable rule, as one fused filter."""
     conds = [r.keep() for r in applicable(df, rules)]
@@ -105,27 +126,9 @@ def dedup(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def _per_fleet(
-    spark: SparkSession,
-    sources: TripSources,
-    step: Callable[[DataFrame], DataFrame],
-    extra: dict[str, str] | None = None,
-) -> DataFrame:
-    """Apply ``step`` to standardized trips and conform the result.
-
-    When every fleet has every standard column, the fleets are unioned first so
-    one shuffle serves both; otherwise each fleet is processed on its own so a
-    rule is skipped only where its column is absent.
-    """
-    std = {fleet: standardize(df, fleet, keep_missing=False) for fleet, df in fleet_sources(spark, sources).items()}
-    if all(set(STANDARD_COLUMNS) <= set(d.columns) for d in std.values()):
-        return conform(step(union_all(conform(d) for d in std.values())), extra)
-    return union_all(conform(step(d), extra) for d in std.values())
-
-
 def deduplicated_trips(spark: SparkSession, sources: TripSources) -> DataFrame:
     """Standardized trips, one row per distinct trip within fleet and file year."""
-    return _per_fleet(spark, sources, dedup)
+    return dedup(standardized_trips(spark, sources))
 
 
 def clean(df: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -135,7 +138,7 @@ def clean(df: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def clean_trips(spark: SparkSession, sources: TripSources) -> DataFrame:
     """Cleaned trips of both fleets in the standard schema."""
-    return _per_fleet(spark, sources, clean)
+    return clean(standardized_trips(spark, sources), source_rules(spark, sources))
 
 
 def screen(df: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -151,7 +154,7 @@ def rejected(df: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def rejected_trips(spark: SparkSession, sources: TripSources) -> DataFrame:
     """Quarantined trips of both fleets, standard columns plus ``reason``."""
-    return _per_fleet(spark, sources, rejected, extra={"reason": "string"})
+    return rejected(standardized_trips(spark, sources), source_rules(spark, sources))
 
 
 def rejected_by_reason(rejected_df: DataFrame) -> DataFrame:

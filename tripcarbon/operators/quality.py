@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcarbon.functions.columns import duration_seconds
-from tripcarbon.operators.cleaning import DISTANCE_MAX, DISTANCE_MIN, DURATION, PASSENGERS
+from tripcarbon.functions.columns import duration_seconds, year_start
+from tripcarbon.operators.cleaning import DISTANCE_MAX, DISTANCE_MIN, DURATION, PASSENGERS, Rule, rejection_reason
 from tripcarbon.schema import (
     CHECK_COLUMNS,
     FLEETS,
@@ -30,6 +30,7 @@ from tripcarbon.schema import (
     ReportWindow,
 )
 from tripcarbon.sources.tables import materialize
+from tripcarbon.sources.trips import standard_from_raw
 
 
 @dataclass(frozen=True)
@@ -260,3 +261,24 @@ def lookup_stats(lookup: DataFrame) -> DataFrame:
         F.median(g).cast("double").alias("median_co2_g_per_mile"),
         F.avg("vehicle_year_avg").alias("avg_vehicle_year"),
     )
+
+
+def trip_row_balance(raw: DataFrame, rules: Sequence[Rule], window: ReportWindow) -> DataFrame:
+    """Every raw row per fleet and file year, by what became of it.
+
+    Rows are repeated, merged with a trip that differs only in columns that
+    cleaning drops, rejected, outside the report years, or reported. Equal rows
+    combine map-side first, then equal trips.
+    """
+    rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    trips = standard_from_raw(rows, "copies").groupBy(*STANDARD_COLUMNS).agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows"))
+    p, kept = F.col("pickup_ts"), F.col("reason").isNull()
+    reported = F.coalesce((p >= year_start(window.first)) & (p < year_start(window.last + 1)), F.lit(False))
+    return trips.withColumn("reason", rejection_reason(trips, rules)).groupBy("vehicle_type", "source_year").agg(
+        F.sum("copies").alias("raw_rows"),
+        (F.sum("copies") - F.sum("rows")).alias("repeated_rows"),
+        (F.sum("rows") - F.count(F.lit(1))).alias("merged_rows"),
+        F.count_if(~kept).alias("rejected_rows"),
+        F.count_if(kept & ~reported).alias("outside_rows"),
+        F.count_if(kept & reported).alias("report_rows"),
+    )

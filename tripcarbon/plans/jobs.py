@@ -3,7 +3,8 @@
 The folder holds ``yellow_trips``, ``green_trips``, ``vehicle_emissions`` and
 ``trip_files`` as Parquet. Each job returns a DataFrame; jobs that persist a
 table write it under a fresh folder in the cluster's shared folder
-(``spark.checkpoint.dir``) and return the rows read back from it.
+(``spark.checkpoint.dir``), or under ``out`` where given, and return the rows
+read back from it. A rerun with the same ``out`` replaces the tables there.
 
 Report jobs take the report years as ``first`` and ``last`` (2015-2024 by
 default).
@@ -21,6 +22,7 @@ from tripcarbon.operators import cleaning, quality
 from tripcarbon.operators.enrichment import enrich, join_emission_factors as join_factors
 from tripcarbon.plans import buckets, reports, series
 from tripcarbon.plans.scope import any_year, hourly_rollup, in_scope
+from tripcarbon.plans.zones import zone_hour_co2 as zone_hours
 from tripcarbon.plans.zones import zone_pair_co2 as zone_pairs
 from tripcarbon.plans.zones import zone_totals, top_zones, zone_trips
 from tripcarbon.schema import (
@@ -35,6 +37,7 @@ from tripcarbon.schema import (
 from tripcarbon.sources import files as file_reports
 from tripcarbon.sources import lookup as lookups
 from tripcarbon.sources.export import export_csv
+from tripcarbon.sources.monthly import read_monthly_folder
 from tripcarbon.sources.tables import new_run_folder, read_table, write_table
 from tripcarbon.sources.trips import raw_trips, standardized_trips
 
@@ -126,14 +129,14 @@ def run_audit(spark: SparkSession, clean: DataFrame, lookup: DataFrame, out: str
     return audit
 
 
-def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_trips(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Cleaned trips of both fleets, written partitioned and audited."""
-    return run_clean(spark, _src(data_dir), new_run_folder(spark, "clean"))
+    return run_clean(spark, _src(data_dir), out or new_run_folder(spark, "clean"))
 
 
-def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips that cleaning removes, each with its first failed rule, written as a quarantine table."""
-    out = new_run_folder(spark, "clean")
+def rejected_trips(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Trips that cleaning removes, each with its first failed rule, written beside the clean table of ``out``."""
+    out = out or new_run_folder(spark, "clean")
     write_table(cleaning.rejected_trips(spark, _src(data_dir)), f"{out}/rejected", ["vehicle_type", "source_year"])
     schema = T.StructType([*STANDARD_SCHEMA.fields, T.StructField("reason", T.StringType())])
     return read_table(spark, f"{out}/rejected", schema)
@@ -186,9 +189,9 @@ def write_fact(spark: SparkSession, src: TripSources, path: str) -> DataFrame:
     return read_table(spark, path, FACT_SCHEMA)
 
 
-def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_trips(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Build and write the trip fact table."""
-    return write_fact(spark, _src(data_dir), new_run_folder(spark, "fact"))
+    return write_fact(spark, _src(data_dir), out or new_run_folder(spark, "fact"))
 
 
 def export_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,6 +353,15 @@ def emissions_report(spark: SparkSession, data_dir: str, first: int = 2015, last
     return spark.read.parquet(out).select("vehicle_type", "metric", "bucket", "co2_kgs")
 
 
+def co2_by_driven_hour(spark: SparkSession, data_dir: str, first: int = 2015, last: int = 2024) -> DataFrame:
+    return series.co2_by_driven_hour(_scoped(spark, data_dir, first, last))
+
+
+def fleet_swap_co2(spark: SparkSession, data_dir: str, first: int = 2015, last: int = 2024) -> DataFrame:
+    src = _src(data_dir)
+    return reports.fleet_swap_co2(cleaning.clean_trips(spark, src), _lookup(spark, src), _window(first, last))
+
+
 # Zones
 
 
@@ -370,6 +382,10 @@ def zone_pair_co2(spark: SparkSession, data_dir: str, first: int = 2015, last: i
     return zone_pairs(_zones(spark, data_dir, first, last))
 
 
+def zone_hour_co2(spark: SparkSession, data_dir: str, first: int = 2015, last: int = 2024) -> DataFrame:
+    return zone_hours(_zones(spark, data_dir, first, last))
+
+
 # Quality
 
 
@@ -428,6 +444,11 @@ def profile_raw_trips(spark: SparkSession, data_dir: str, first: int = 2015, las
     return quality.profile_raw_trips(spark, raw_trips(spark, _src(data_dir)), _window(first, last))
 
 
+def trip_row_balance(spark: SparkSession, data_dir: str, first: int = 2015, last: int = 2024) -> DataFrame:
+    src = _src(data_dir)
+    return quality.trip_row_balance(raw_trips(spark, src), cleaning.source_rules(spark, src), _window(first, last))
+
+
 # Loading and files
 
 
@@ -437,10 +458,12 @@ def write_raw(spark: SparkSession, src: TripSources, path: str) -> DataFrame:
     return read_table(spark, path, RAW_SCHEMA)
 
 
-def load_raw_trips(spark: SparkSession, data_dir: str, first: int = 2015, last: int = 2024) -> DataFrame:
+def load_raw_trips(
+    spark: SparkSession, data_dir: str, first: int = 2015, last: int = 2024, out: str | None = None
+) -> DataFrame:
     """Load both fleets' monthly files into the raw table and record each expected file's status."""
     src = _src(data_dir)
-    out = new_run_folder(spark, "raw")
+    out = out or new_run_folder(spark, "raw")
     raw = write_raw(spark, src, f"{out}/raw")
     status = file_reports.load_file_status(spark, raw, _trip_files(spark, src), _window(first, last))
     write_table(status.coalesce(1), f"{out}/file_status")
@@ -469,3 +492,20 @@ def files_to_reload(spark: SparkSession, data_dir: str, checkpoint: tuple[int, i
 
 def late_rows_by_file(spark: SparkSession, data_dir: str, first: int = 2015, last: int = 2024) -> DataFrame:
     return file_reports.late_rows_by_file(raw_trips(spark, _src(data_dir)), first, last)
+
+
+def reconcile_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = _src(data_dir)
+    return file_reports.reconcile_file_rows(raw_trips(spark, src), _trip_files(spark, src), spark.read.parquet(src.manifests))
+
+
+def load_monthly_folder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load a folder of drifting monthly files into the raw table, leaving out damaged files."""
+    path = f"{out or new_run_folder(spark, 'raw')}/raw"
+    write_table(read_monthly_folder(spark, folder)[0], path, ["vehicle_type", "source_year", "source_month"])
+    return read_table(spark, path, RAW_SCHEMA)
+
+
+def load_monthly_folder_status(spark: SparkSession, folder: str, first: int = 2015, last: int = 2024) -> DataFrame:
+    """Whether each expected monthly file of a folder can be loaded, and its rows."""
+    return read_monthly_folder(spark, folder, _window(first, last))[1]

@@ -11,13 +11,10 @@ executor recomputes from the last written table, not from the raw files.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tripcarbon.functions.columns import round_half_even_int
-from tripcarbon.operators.cleaning import clean
+from tripcarbon.operators.cleaning import clean, rules_for
 from tripcarbon.operators.enrichment import enrich
 from tripcarbon.plans.jobs import run_audit
 from tripcarbon.plans.reports import emissions_report
@@ -25,32 +22,23 @@ from tripcarbon.plans.scope import in_scope
 from tripcarbon.schema import FACT_SCHEMA, LOOKUP_SCHEMA, RAW_SCHEMA, STANDARD_SCHEMA, ReportWindow, TripSources
 from tripcarbon.sources.files import load_file_status
 from tripcarbon.sources.lookup import load_emission_lookup
+from tripcarbon.sources.monthly import read_monthly_folder
 from tripcarbon.sources.tables import (
     completed_stages,
-    mark_stage_done,
+    mark_stage,
     new_run_folder,
     read_table,
     write_table,
 )
-from tripcarbon.sources.trips import raw_trips
+from tripcarbon.sources.trips import absent_columns, fleet_sources, raw_trips, standard_from_raw
 
 log = logging.getLogger(__name__)
 
+#: Standard columns that a fleet's files lack, recorded beside the raw table.
+ABSENT_SCHEMA = "fleet string, columns array<string>"
 STAGES = ("load_raw", "load_lookup", "clean", "audit", "enrich", "report")
 
 
-def _standard_from_raw(raw: DataFrame) -> DataFrame:
-    """The raw table's rows in the standard schema (passengers rounded half to even)."""
-    return raw.select(
-        "vehicle_type",
-        "source_year",
-        "pickup_ts",
-        "dropoff_ts",
-        round_half_even_int("passenger_count").alias("passenger_count"),
-        F.col("trip_distance").alias("trip_distance_mi"),
-    )
-
-
 def run_pipeline(
     spark: SparkSession,
     sources: TripSources,
@@ -60,22 +48,30 @@ def run_pipeline(
 ) -> DataFrame:
     """Run every stage not yet done under ``out`` and return the emissions report.
 
-    ``stop_after`` ends the run after the named stage, as a planned stop.
+    Stages written from other sources or for other report years are redone,
+    with all stages after them. ``stop_after`` ends the run after the named
+    stage, as a planned stop.
     """
-    manifest = f"{out}/_stages"
-    done = completed_stages(spark, manifest)
-    run = uuid.uuid4().hex
-    paths = {name: f"{out}/{name}" for name in ("raw", "lookup", "clean", "audit", "fact", "report", "file_status")}
+    manifest, settings = f"{out}/_stages", repr((sources, window))
+    done = completed_stages(spark, manifest, settings)
+    paths = {name: f"{out}/{name}" for name in ("raw", "lookup", "clean", "audit", "fact", "report", "file_status", "absent_columns")}
 
     def stage(name: str, work) -> None:
         if name in done:
             log.info("stage %s already complete; skipping", name)
             return
+        done.clear()
+        mark_stage(spark, manifest, name, settings, done=False)
         work()
-        mark_stage_done(spark, manifest, name, run)
+        mark_stage(spark, manifest, name, settings, done=True)
 
     def load_raw() -> None:
-        write_table(raw_trips(spark, sources), paths["raw"], ["vehicle_type", "source_year", "source_month"])
+        if sources.monthly:
+            raw, absent = read_monthly_folder(spark, sources.monthly)[0], {}
+        else:
+            raw, absent = raw_trips(spark, sources), absent_columns(fleet_sources(spark, sources))
+        write_table(raw, paths["raw"], ["vehicle_type", "source_year", "source_month"])
+        write_table(spark.createDataFrame(list(absent.items()), ABSENT_SCHEMA).coalesce(1), paths["absent_columns"])
         if sources.files:
             status = load_file_status(
                 spark, read_table(spark, paths["raw"], RAW_SCHEMA), spark.read.parquet(sources.files), window
@@ -86,8 +82,9 @@ def run_pipeline(
         write_table(load_emission_lookup(spark, sources.lookup).coalesce(1), paths["lookup"])
 
     def clean_stage() -> None:
-        std = _standard_from_raw(read_table(spark, paths["raw"], RAW_SCHEMA))
-        write_table(clean(std), paths["clean"], ["vehicle_type", "source_year"])
+        std = standard_from_raw(read_table(spark, paths["raw"], RAW_SCHEMA))
+        absent = {r.fleet: r.columns for r in spark.read.schema(ABSENT_SCHEMA).parquet(paths["absent_columns"]).collect()}
+        write_table(clean(std, rules_for(absent)), paths["clean"], ["vehicle_type", "source_year"])
 
     def audit_stage() -> None:
         run_audit(
@@ -115,6 +112,6 @@ def run_pipeline(
     return spark.read.parquet(paths["report"]).select("vehicle_type", "metric", "bucket", "co2_kgs")
 
 
-def end_to_end_run(spark: SparkSession, data_dir: str, first: int = 2015, last: int = 2024) -> DataFrame:
-    """Load, clean, audit, enrich and report the inputs in ``data_dir`` in a fresh run folder."""
-    return run_pipeline(spark, TripSources.in_folder(data_dir), new_run_folder(spark, "run"), ReportWindow(first, last))
+def end_to_end_run(spark: SparkSession, data_dir: str, first: int = 2015, last: int = 2024, out: str | None = None) -> DataFrame:
+    """Load, clean, audit, enrich and report the inputs in ``data_dir``; a run stopped in ``out`` resumes there."""
+    return run_pipeline(spark, TripSources.in_folder(data_dir), out or new_run_folder(spark, "run"), ReportWindow(first, last))

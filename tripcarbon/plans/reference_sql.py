@@ -3,7 +3,7 @@
 Reports use the default years 2015-2024.
 """
 
-from tripcarbon.operators.reference_sql import FACT
+from tripcarbon.operators.reference_sql import CLEANED, FACT, LOOKUP
 
 SCOPED = FACT + """,
 scoped AS (
@@ -249,3 +249,29 @@ ZONE_PAIR_CO2_SQL = f"""WITH {_ZONES}
 SELECT vehicle_type, pu_location_id, do_location_id, count(*) AS trips, sum(trip_co2_kgs) AS total_co2_kgs,
        avg(trip_distance_mi) AS avg_distance_mi
 FROM zones GROUP BY ALL"""
+
+ZONE_HOUR_CO2_SQL = f"""WITH {_ZONES}
+SELECT vehicle_type, pu_location_id, CAST(hour(pickup_ts) AS BIGINT) AS hour_of_day, count(*) AS trips, avg(trip_co2_kgs) AS avg_co2_kgs
+FROM zones GROUP BY ALL"""
+
+FLEET_SWAP_CO2_SQL = f"""WITH {CLEANED}, {LOOKUP},
+totals AS (
+  SELECT vehicle_type, count(*) AS trips, sum(trip_distance_mi) AS total_miles FROM clean
+  WHERE pickup_ts >= TIMESTAMP '2015-01-01 00:00:00' AND pickup_ts < TIMESTAMP '2025-01-01 00:00:00' GROUP BY ALL
+)
+SELECT t.vehicle_type, l.vehicle_type AS swap_vehicle_type, l.fuel_type, l.co2_grams_per_mile, t.trips, t.total_miles,
+       t.total_miles * l.co2_grams_per_mile / 1000 AS total_co2_kgs
+FROM totals t, lookup l"""
+
+CO2_BY_DRIVEN_HOUR_SQL = f"""WITH {SCOPED},
+timed AS (
+  SELECT vehicle_type, trip_co2_kgs, pickup_ts AS s, coalesce(dropoff_ts, pickup_ts + INTERVAL 1 MICROSECOND) AS e FROM scoped
+),
+hours AS (
+  SELECT *, unnest(generate_series(date_trunc('hour', s), date_trunc('hour', e - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS hour_start
+  FROM timed
+)
+SELECT vehicle_type, hour_start, count(*) AS trips,
+       sum(trip_co2_kgs * date_diff('microsecond', greatest(s, hour_start), least(e, hour_start + INTERVAL 1 HOUR))
+           / date_diff('microsecond', s, e)) AS co2_kgs
+FROM hours GROUP BY ALL"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripcarbon.functions.columns import ntz_text
+from tripcarbon.functions.columns import ntz_text, year_start
 from tripcarbon.plans.buckets import (
     all_grain_means,
     bucket_means,
@@ -193,3 +193,23 @@ def approx_co2_median_by_hour(scoped: DataFrame, accuracy: int = 10_000) -> Data
         F.count(F.lit(1)).alias("trips"),
         F.percentile_approx("trip_co2_kgs", 0.5, accuracy).alias("median_co2_kgs"),
     )
+
+
+def fleet_swap_co2(clean: DataFrame, lookup: DataFrame, window: ReportWindow) -> DataFrame:
+    """What each fleet's trips would have emitted with every vehicle type of the lookup.
+
+    The trips shrink to one row per fleet before they meet the lookup.
+    """
+    p = F.col("pickup_ts")
+    driven = clean.filter((p >= year_start(window.first)) & (p < year_start(window.last + 1)))
+    totals = driven.groupBy("vehicle_type").agg(F.count(F.lit(1)).alias("trips"), F.sum("trip_distance_mi").alias("total_miles"))
+    swaps = lookup.select(
+        F.explode(F.array(*[F.lit(f) for f in FLEETS])).alias("fleet"),
+        F.col("vehicle_type").alias("swap_vehicle_type"),
+        "fuel_type",
+        "co2_grams_per_mile",
+    )
+    return swaps.join(totals, F.col("fleet") == F.col("vehicle_type")).select(
+        "vehicle_type", "swap_vehicle_type", "fuel_type", "co2_grams_per_mile", "trips", "total_miles",
+        (F.col("total_miles") * F.col("co2_grams_per_mile") / 1000).alias("total_co2_kgs"),
+    )

@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripcarbon.functions.columns import month_abbrev, period_label, weekday_abbrev
+from tripcarbon.functions.columns import month_abbrev, period_label, wall_micros, weekday_abbrev
 from tripcarbon.schema import FLEETS, ReportWindow
 from tripcarbon.sources.tables import materialize
 
+#: Microseconds in an hour.
+HOUR = 3_600_000_000
+
 
 def calendar_spine(
     spark: SparkSession,
@@ -269,3 +272,23 @@ def forecast(series: DataFrame, window: ReportWindow, horizon_months: int = 12)
         F.coalesce("seasonal_kgs", F.lit(0.0)).alias("seasonal_kgs"),
         F.greatest(F.lit(0.0), trend_value + F.coalesce("seasonal_kgs", F.lit(0.0))).alias("forecast_co2_kgs"),
     )
+
+
+def co2_by_driven_hour(scoped: DataFrame) -> DataFrame:
+    """CO2 per fleet and clock hour, each trip's spread evenly over the time it was driven.
+
+    A trip without a dropoff belongs to its pickup hour. The hours that a trip
+    touches are at most 25, as cleaned trips last a day at most; they are
+    summed map-side before the shuffle.
+    """
+    start = wall_micros("pickup_ts")
+    end = F.coalesce(wall_micros("dropoff_ts"), start + 1)
+    hours = F.sequence(F.expr(f"start div {HOUR}"), F.expr(f"(end - 1) div {HOUR}"))
+    spread = scoped.withColumns({"start": start, "end": end}).select("*", F.explode(hours).alias("hour"))
+    inside = F.least(F.col("end"), (F.col("hour") + 1) * HOUR) - F.greatest(F.col("start"), F.col("hour") * HOUR)
+    epoch = F.make_timestamp_ntz(*[F.lit(x) for x in (1970, 1, 1, 0, 0, 0)])
+    totals = spread.groupBy("vehicle_type", "hour").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(F.col("trip_co2_kgs") * inside / (F.col("end") - F.col("start"))).alias("co2_kgs")
+    )
+    first_instant = epoch + F.make_dt_interval(hours=F.col("hour").cast("int"))
+    return totals.select("vehicle_type", first_instant.alias("hour_start"), "trips", "co2_kgs")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcarbon.functions.columns import year_start
-from tripcarbon.operators.cleaning import clean
+from tripcarbon.operators.cleaning import clean, source_rules
 from tripcarbon.operators.enrichment import join_emission_factors
 from tripcarbon.plans.scope import exact_sum
 from tripcarbon.schema import FLEETS, ReportWindow, TripSources
@@ -25,7 +25,7 @@ ZONE_COLUMNS = {"pu_location_id": "int", "do_location_id": "int"}
 def zone_trips(spark: SparkSession, sources: TripSources, lookup: DataFrame, window: ReportWindow) -> DataFrame:
     """Clean, scoped trips with their zones and CO2."""
     std = standardized_trips(spark, sources, ZONE_COLUMNS)
-    with_co2 = join_emission_factors(clean(std), lookup)
+    with_co2 = join_emission_factors(clean(std, source_rules(spark, sources)), lookup)
     p = F.col("pickup_ts")
     return with_co2.filter(
         F.col("vehicle_type").isin(*FLEETS)
@@ -66,4 +66,12 @@ def zone_pair_co2(zones: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["top_zones", "zone_pair_co2", "zone_totals", "zone_trips"]
+def zone_hour_co2(zones: DataFrame) -> DataFrame:
+    """Trips and mean CO2 per fleet, pickup zone and hour of day."""
+    hour = F.hour("pickup_ts").cast("bigint").alias("hour_of_day")
+    return zones.groupBy("vehicle_type", "pu_location_id", hour).agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("trip_co2_kgs").alias("avg_co2_kgs")
+    )
+
+
+__all__ = ["top_zones", "zone_hour_co2", "zone_pair_co2", "zone_totals", "zone_trips"]

@@ -138,6 +138,9 @@ class TripSources:
     green: str
     lookup: str
     files: str | None = None
+    manifests: str | None = None
+    #: A folder of monthly files of both fleets whose schemas drift; the staged run loads it instead of the tables.
+    monthly: str | None = None
 
     @classmethod
     def in_folder(cls, folder: str) -> "TripSources":
@@ -148,6 +151,7 @@ class TripSources:
             green=f"{base}/green_trips.parquet",
             lookup=f"{base}/vehicle_emissions.parquet",
             files=f"{base}/trip_files.parquet",
+            manifests=f"{base}/file_manifests.parquet",
         )
 
     def trips(self) -> dict[str, str]:

@@ -89,3 +89,21 @@ def late_rows_by_file(raw: DataFrame, first_year: int, last_year: int) -> DataFr
         F.count_if(F.coalesce(other, F.lit(False))).alias("other_month"),
         F.count_if(outside).alias("outside_span"),
     )
+
+
+def reconcile_file_rows(raw: DataFrame, trip_files: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Rows loaded per monthly file against the rows that its latest publication declares.
+
+    'unlisted' files have no publication, 'undeclared' ones no complete
+    declaration; the others are 'complete', 'short' or in 'surplus'.
+    """
+    stated = F.when(F.count("declared_rows") == F.count(F.lit(1)), F.sum("declared_rows"))
+    declared = manifests.groupBy("delivery_id").agg(stated.alias("declared_rows"))
+    published = latest_publications(trip_files).select("file_name", "delivery_id").join(declared, "delivery_id", "left")
+    joined = rows_per_file(raw).join(published, "file_name", "full_outer").withColumn("loaded_rows", F.coalesce("rows", F.lit(0)))
+    difference = F.col("loaded_rows") - F.col("declared_rows")
+    status = (
+        F.when(F.col("delivery_id").isNull(), "unlisted").when(F.col("declared_rows").isNull(), "undeclared")
+        .when(difference == 0, "complete").when(difference < 0, "short").otherwise("surplus")
+    )
+    return joined.select("file_name", "delivery_id", "declared_rows", "loaded_rows", difference.alias("difference"), status.alias("status"))

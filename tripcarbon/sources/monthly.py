@@ -7,14 +7,14 @@ month and double in the next), a merged read fails, and with
 loader:
 
 1. lists the files with Spark's ``binaryFile`` source (contents not read);
-2. reads each file's footer schema (metadata only, one small job per file);
-3. groups files by schema and scans each group once, aligning columns by
-   name to the raw schema (``to_raw`` casts every column to its raw type);
-4. reports a status per expected monthly file: loaded, unreadable (footer
-   cannot be read, such as a junk file) or missing.
-
-A footer check cannot find a damaged data page; such a file fails the read
-instead of being skipped silently.
+2. reads each file's footer schema (metadata only, several files at a time);
+3. groups files by fleet and schema and scans each group once, aligning
+   columns by name to the raw schema (``to_raw`` casts every column);
+4. leaves out damaged files with a warning and reports a status per month.
+
+Only a file that is not Parquet counts as damaged: any other error, such as
+storage that doesn't answer, stops the load. A footer check cannot find a
+damaged data page; such a file fails the read instead of being skipped.
 """
 
 from __future__ import annotations
@@ -22,72 +22,91 @@ from __future__ import annotations
 import logging
 import os
 from collections import defaultdict
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripcarbon.schema import RAW_SCHEMA, ReportWindow
-from tripcarbon.sources.files import expected_files
-from tripcarbon.sources.trips import to_raw, union_all
+from tripcarbon.schema import COLOURS, RAW_SCHEMA, ReportWindow
+from tripcarbon.sources.files import expected_files, rows_per_file
+from tripcarbon.sources.trips import named_alike, to_raw, union_all
 
 log = logging.getLogger(__name__)
 
+#: Footers read at the same time.
+READERS = 16
+#: What the Parquet reader says about a file whose beginning, end or footer is damaged, or that is empty.
+DAMAGED = ("is not a Parquet file", "can not read class org.apache.parquet.format.FileMetaData", "UNABLE_TO_INFER_SCHEMA")
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> list[str]:
-    """Paths of the files under ``folder`` matching ``pattern`` (a listing; no file contents are read)."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path")
-    )
-    return sorted(r.path for r in listing.collect())
 
+def list_files(spark: SparkSession, folder: str, pattern: str = "*_tripdata_*.parquet") -> list[str]:
+    """The files under ``folder`` matching ``pattern``, empty ones too; no file contents are read."""
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
+    return sorted(listing.load(folder).inputFiles())
 
-def footer_schema(spark: SparkSession, path: str):
-    """The Parquet schema of one file, or None when its footer cannot be read."""
+
+def footer_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The Parquet schema of one file, or None when the file is damaged."""
     try:
         return spark.read.parquet(path).schema
-    except Exception as exc:  # a junk or truncated file
-        log.warning("cannot read footer of %s: %s", path, str(exc).splitlines()[0][:200])
+    except Exception as exc:
+        if not any(sign in str(exc) for sign in DAMAGED):
+            raise
         return None
 
 
-def load_monthly_folder(
-    spark: SparkSession, folder: str, fleet: str, window: ReportWindow | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Raw rows of every readable file in ``folder`` and a status row per file.
+def readable_files(spark: SparkSession, files: list[str]) -> dict[str, T.StructType]:
+    """The schema of every undamaged file; the others are left out with a warning."""
+    with ThreadPoolExecutor(READERS) as pool:
+        schemas = dict(zip(files, pool.map(lambda path: footer_schema(spark, path), files)))
+    readable = {path: schema for path, schema in schemas.items() if schema is not None}
+    for path in schemas.keys() - readable.keys():
+        log.warning("leaving out damaged file %s", path)
+    return readable
+
+
+def _colour(path: str) -> str:
+    return os.path.basename(path).split("_tripdata_")[0]
+
+
+def _scan(spark: SparkSession, readable: dict[str, T.StructType]) -> DataFrame:
+    groups: dict[tuple[str, str], list[str]] = defaultdict(list)
+    for path, schema in sorted(readable.items()):
+        if _colour(path) in COLOURS:
+            groups[_colour(path), schema.json()].append(path)
+        else:
+            log.warning("leaving out %s: no fleet has this name", path)
+    if not groups:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    return union_all(
+        to_raw(named_alike(spark.read.schema(readable[paths[0]]).parquet(*paths)), f"{colour}_taxi")
+        for (colour, _), paths in groups.items()
+    )
+
+
+def _status(spark: SparkSession, files: Iterable[str], readable: Iterable[str], raw: DataFrame, window: ReportWindow) -> DataFrame:
+    readable = set(readable)
+    found = [(os.path.basename(path), "loaded" if path in readable else "unreadable") for path in files]
+    states = spark.createDataFrame(found, "file_name string, status string")
+    joined = expected_files(spark, window).join(states, "file_name", "left").join(rows_per_file(raw), "file_name", "left")
+    return joined.select(
+        "taxi_color",
+        F.col("file_year").cast("int").alias("file_year"),
+        F.col("file_month").cast("int").alias("file_month"),
+        F.coalesce("status", F.lit("missing")).alias("status"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+    )
+
+
+def read_monthly_folder(spark: SparkSession, folder: str, window: ReportWindow = ReportWindow()) -> tuple[DataFrame, DataFrame]:
+    """Raw rows of every undamaged monthly file in ``folder``, and the status of each expected file.
 
-    Returns (raw rows in the raw schema tagged with ``fleet``, status with
-    columns file_name, status). With ``window``, expected monthly files of
-    the fleet's colour that are absent are listed as 'missing'.
+    Files are named ``<colour>_tripdata_<year>-<month>.parquet``. A month is
+    'loaded' (even without rows), 'unreadable' or 'missing'.
     """
-    groups: dict[str, list[str]] = defaultdict(list)
-    status: list[tuple[str, str]] = []
-    for path in list_files(spark, folder):
-        schema = footer_schema(spark, path)
-        name = os.path.basename(path)
-        if schema is None:
-            status.append((name, "unreadable"))
-            continue
-        groups[schema.json()].append(path)
-        status.append((name, "loaded"))
-    if groups:
-        frames = []
-        for paths in groups.values():
-            df = spark.read.parquet(*paths)
-            if "source_file" not in df.columns:
-                df = df.withColumn("source_file", F.col("_metadata.file_name"))
-            frames.append(to_raw(df, fleet))
-        raw = union_all(frames)
-    else:
-        raw = spark.createDataFrame([], RAW_SCHEMA)
-    found = spark.createDataFrame(status, "file_name string, status string")
-    if window is not None:
-        colour = fleet.removesuffix("_taxi")
-        expected = expected_files(spark, window, (colour,)).select("file_name")
-        found = expected.join(found, "file_name", "full_outer").select(
-            "file_name", F.coalesce("status", F.lit("missing")).alias("status")
-        )
-    return raw, found
+    files = list_files(spark, folder)
+    readable = readable_files(spark, files)
+    raw = _scan(spark, readable)
+    return raw, _status(spark, files, readable, raw, window)

@@ -110,3 +110,35 @@ UNION ALL
 SELECT 'all', 'overall', 'error', count(*) FILTER (WHERE severity = 'error' AND violations <> 0),
        count(*) FILTER (WHERE severity = 'error' AND violations <> 0) = 0
 FROM checks"""
+
+TRIP_ROW_BALANCE_SQL = f"""WITH {RAW}, {ops.SCREENED},
+whole AS (SELECT vehicle_type, source_year, count(*) AS n FROM (SELECT DISTINCT * FROM raw) GROUP BY ALL),
+loaded AS (SELECT vehicle_type, source_year, count(*) AS n FROM raw GROUP BY ALL),
+judged AS (
+  SELECT vehicle_type, source_year, count(*) AS trips, count(*) FILTER (reason IS NOT NULL) AS rejected,
+         count(*) FILTER (reason IS NULL AND pickup_ts >= TIMESTAMP '2015-01-01' AND pickup_ts < TIMESTAMP '2025-01-01') AS reported
+  FROM screened GROUP BY ALL
+)
+SELECT l.vehicle_type, l.source_year, l.n AS raw_rows, l.n - w.n AS repeated_rows, w.n - j.trips AS merged_rows,
+       j.rejected AS rejected_rows, j.trips - j.rejected - j.reported AS outside_rows, j.reported AS report_rows
+FROM loaded l
+JOIN whole w ON l.vehicle_type = w.vehicle_type AND l.source_year IS NOT DISTINCT FROM w.source_year
+JOIN judged j ON l.vehicle_type = j.vehicle_type AND l.source_year IS NOT DISTINCT FROM j.source_year"""
+
+RECONCILE_FILE_ROWS_SQL = f"""WITH {RAW},
+loaded AS (SELECT source_file AS file_name, count(*) AS n FROM raw GROUP BY ALL),
+latest AS (
+  SELECT file_name, delivery_id FROM trip_files
+  QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY published_at DESC, delivery_id DESC) = 1
+),
+declared AS (
+  SELECT delivery_id, CASE WHEN count(*) = count(declared_rows) THEN CAST(sum(declared_rows) AS BIGINT) END AS declared_rows
+  FROM file_manifests GROUP BY ALL
+),
+compared AS (
+  SELECT file_name, delivery_id, declared_rows, coalesce(n, 0) AS loaded_rows, coalesce(n, 0) - declared_rows AS difference
+  FROM loaded FULL JOIN latest USING (file_name) LEFT JOIN declared USING (delivery_id)
+)
+SELECT *, CASE WHEN delivery_id IS NULL THEN 'unlisted' WHEN declared_rows IS NULL THEN 'undeclared' WHEN difference = 0 THEN 'complete'
+               WHEN difference < 0 THEN 'short' ELSE 'surplus' END AS status
+FROM compared"""

@@ -10,6 +10,7 @@ written table, not from the raw files.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -78,28 +79,19 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-STAGE_SCHEMA = T.StructType([T.StructField("stage", T.StringType()), T.StructField("run", T.StringType())])
+STAGE_SCHEMA = "stage string, settings string, done boolean, at bigint"
 
 
-def completed_stages(spark: SparkSession, manifest: str) -> set[str]:
-    """Names of stages recorded as complete in a run's manifest table."""
+def completed_stages(spark: SparkSession, manifest: str, settings: str) -> set[str]:
+    """Stages whose last start, recorded in a run's manifest table, had these settings and was completed."""
     try:
-        rows = spark.read.schema(STAGE_SCHEMA).parquet(manifest).select("stage").distinct().collect()
+        rows = spark.read.schema(STAGE_SCHEMA).parquet(manifest).groupBy("stage").agg(F.max_by(F.struct("settings", "done"), "at").alias("last"))
+        return {r.stage for r in rows.collect() if r.last.done and r.last.settings == settings}
     except AnalysisException:
         return set()
-    return {r.stage for r in rows}
 
 
-def mark_stage_done(spark: SparkSession, manifest: str, stage: str, run: str) -> None:
-    """Append one row to the manifest once a stage's tables are written."""
-    spark.range(1).select(F.lit(stage).alias("stage"), F.lit(run).alias("run")).coalesce(1).write.mode(
-        "append"
-    ).parquet(manifest)
+def mark_stage(spark: SparkSession, manifest: str, stage: str, settings: str, done: bool) -> None:
+    """Append to the manifest that a stage is about to write its tables, or has written them."""
+    row = spark.createDataFrame([(stage, settings, done, time.time_ns())], STAGE_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(manifest)

@@ -38,10 +38,15 @@ def read_trip_source(spark: SparkSession, path: str | list[str]) -> DataFrame:
     row was read from (Spark's ``_metadata.file_name``) is used instead.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    df = spark.read.parquet(*paths)
-    if "source_file" not in df.columns:
-        df = df.withColumn("source_file", F.col("_metadata.file_name"))
-    return df
+    return named_alike(spark.read.parquet(*paths))
+
+
+def named_alike(df: DataFrame) -> DataFrame:
+    """Scanned trip rows with lower-case column names and a ``source_file``; months spell names differently."""
+    names = [c.lower() for c in df.columns]
+    if "source_file" not in names:
+        df, names = df.withColumn("source_file", F.col("_metadata.file_name")), [*names, "source_file"]
+    return df.toDF(*names)
 
 
 def time_columns(columns: Iterable[str]) -> tuple[str, str] | None:
@@ -118,6 +123,19 @@ def standardize(df: DataFrame, fleet: str, extra: Iterable[str] = (), keep_missi
     return df.select(*cols)
 
 
+def standard_from_raw(raw: DataFrame, *extra: str) -> DataFrame:
+    """Rows of the raw schema in the standard schema, followed by ``extra`` columns."""
+    return raw.select(
+        "vehicle_type",
+        "source_year",
+        "pickup_ts",
+        "dropoff_ts",
+        round_half_even_int("passenger_count").alias("passenger_count"),
+        F.col("trip_distance").alias("trip_distance_mi"),
+        *extra,
+    )
+
+
 def conform(df: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
     """Standard columns in standard order and types; absent ones become NULL."""
     cols = [
@@ -134,6 +152,12 @@ def fleet_sources(spark: SparkSession, sources: TripSources) -> dict[str, DataFr
     return {fleet: read_trip_source(spark, path) for fleet, path in sources.trips().items()}
 
 
+def absent_columns(fleets: Mapping[str, DataFrame]) -> dict[str, list[str]]:
+    """The standard columns that each fleet's files lack altogether."""
+    found = {fleet: standardize(df, fleet, keep_missing=False).columns for fleet, df in fleets.items()}
+    return {fleet: [c for c in STANDARD_SCHEMA.fieldNames() if c not in columns] for fleet, columns in found.items()}
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     frames = list(frames)
     out = frames[0]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripcarbon.operators.cleaning import apply_rules
+from tripcarbon.operators.cleaning import apply_rules, rules_for
 from tripcarbon.operators.enrichment import add_features, co2_factors
 from tripcarbon.plans.scope import in_scope
 from tripcarbon.schema import (
@@ -37,7 +37,7 @@ from tripcarbon.schema import (
 from tripcarbon.sources.files import expected_files, file_status
 from tripcarbon.sources.lookup import load_emission_lookup
 from tripcarbon.sources.tables import read_table
-from tripcarbon.sources.trips import conform, standardize, to_raw, union_all
+from tripcarbon.sources.trips import absent_columns, conform, named_alike, standardize, to_raw, union_all
 
 
 def read_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -46,10 +46,7 @@ def read_stream(spark: SparkSession, path: str) -> DataFrame:
     The schema is taken from the files present when the stream is defined.
     """
     table = spark.read.parquet(path)
-    df = _stream_files(spark, path, table.inputFiles(), table.schema)
-    if "source_file" not in df.columns:
-        df = df.withColumn("source_file", F.col("_metadata.file_name"))
-    return df
+    return named_alike(_stream_files(spark, path, table.inputFiles(), table.schema))
 
 
 def _stream_files(spark: SparkSession, path: str, files: list[str], schema: T.StructType) -> DataFrame:
@@ -76,8 +73,9 @@ def clean_trip_stream(spark: SparkSession, sources: TripSources) -> DataFrame:
     The rules read only deduplication-key columns, so filtering first gives
     the same rows as a batch clean while keeping rejected keys out of state.
     """
-    std = union_all(conform(standardize(df, fleet)) for fleet, df in _fleet_streams(spark, sources).items())
-    return apply_rules(std).dropDuplicates(list(DEDUP_KEY))
+    fleets = _fleet_streams(spark, sources)
+    std = union_all(conform(standardize(df, fleet)) for fleet, df in fleets.items())
+    return apply_rules(std, rules_for(absent_columns(fleets))).dropDuplicates(list(DEDUP_KEY))
 
 
 def fact_stream(spark: SparkSession, sources: TripSources) -> DataFrame:
