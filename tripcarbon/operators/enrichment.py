@@ -2,9 +2,9 @@
 
 The trips are joined to the lookup on ``vehicle_type``, a key with only two
 values on the trip side. A shuffle join on it would send each fleet to a
-single task, so the lookup is broadcast. It is first narrowed to the fleet
-keys and its row count is checked; a lookup above the limit falls back to a
-shuffle join, where adaptive execution splits the skewed fleet partitions.
+single task, so the lookup is narrowed to the fleet keys first: Spark
+broadcasts it while it is small, and adaptive execution splits the skewed fleet
+partitions of a large one.
 """
 
 from __future__ import annotations
