@@ -57,12 +57,12 @@ def add_features(df: DataFrame) -> DataFrame:
     )
 
 
-def enrich(clean_trips: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The trip fact table: one row per clean trip and matching factor row.
+def enrich(clean_trips: DataFrame, lookup: DataFrame, *extra: str) -> DataFrame:
+    """The trip fact table: one row per clean trip and matching factor row, followed by ``extra`` columns of the trips.
 
-    ``source_year`` is dropped, so a trip kept in two file years gives two equal
+    Unless it is among them, ``source_year`` is dropped, so a trip kept in two file years gives two equal
     rows. No shuffle: projections and a broadcast hash join.
     """
     joined = join_emission_factors(clean_trips, lookup)
-    return add_features(joined).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
+    return add_features(joined).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields], *extra)
 

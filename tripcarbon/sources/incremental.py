@@ -14,9 +14,10 @@ reloads the same files next time and ends with the same rows.
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,13 +33,13 @@ RAW_PARTITIONS = ("vehicle_type", "source_year", "source_month")
 CHECKPOINT_SCHEMA = T.StructType([T.StructField("loaded_through", T.TimestampNTZType())])
 
 
-def last_checkpoint(spark: SparkSession, checkpoint_table: str) -> Column | None:
-    """Latest recorded load checkpoint as a literal, or None before the first load."""
+def last_checkpoint(spark: SparkSession, checkpoint_table: str) -> datetime | None:
+    """Latest recorded load checkpoint, or None before the first load."""
     try:
         row = spark.read.schema(CHECKPOINT_SCHEMA).parquet(checkpoint_table).agg(F.max("loaded_through")).first()
     except AnalysisException:
         return None
-    return None if row is None or row[0] is None else ntz_literal(row[0])
+    return None if row is None else row[0]
 
 
 def save_checkpoint(spark: SparkSession, checkpoint_table: str, loaded_through: Column) -> None:
@@ -61,12 +62,21 @@ def incremental_load(
 
     Without a checkpoint every published file is loaded.
     """
+    reloaded = reload_files(spark, sources, raw_table, last_checkpoint(spark, checkpoint_table))
+    if reloaded:
+        save_checkpoint(spark, checkpoint_table, ntz_literal(max(r.published_at for r in reloaded)))
+    return read_table(spark, raw_table, RAW_SCHEMA)
+
+
+def reload_files(spark: SparkSession, sources: TripSources, raw_table: str, since: datetime | None) -> list[Row]:
+    """Bring the raw table's rows of every file published after ``since`` up to date.
+
+    Returns ``file_name`` and ``published_at`` of those files; doing it again changes nothing.
+    """
     trip_files = spark.read.parquet(sources.files)
-    since = last_checkpoint(spark, checkpoint_table)
-    if since is None:
-        since = F.make_timestamp_ntz(F.lit(1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    start = F.make_timestamp_ntz(F.lit(1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)) if since is None else ntz_literal(since)
     # One row per monthly file to reload: file metadata, bounded by the number of files.
-    reload = files_to_reload(trip_files, since).select("file_name", "published_at").collect()
+    reload = files_to_reload(trip_files, start).select("file_name", "published_at").collect()
     names = [r.file_name for r in reload]
     filled: set[str] = set()
     if names:
@@ -93,10 +103,7 @@ def incremental_load(
         log.info("file %s has no rows now; clearing its rows", row.file_name)
         spark.createDataFrame([], T.StructType(data_cols)).write.mode("overwrite").parquet(path)
 
-    newest = max((r.published_at for r in reload), default=None)
-    if newest is not None:
-        save_checkpoint(spark, checkpoint_table, ntz_literal(newest))
-    return read_table(spark, raw_table, RAW_SCHEMA)
+    return reload
 
 
 def refresh_fact_partition(

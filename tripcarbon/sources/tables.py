@@ -13,9 +13,11 @@ import tempfile
 import time
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,6 +76,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], keys: Sequence[tuple]) -> None:
+    """Replace the partitions ``keys`` by the rows of ``df``; those without rows become empty."""
+    observed = Observation()
+    is_key = lambda key: reduce(and_, [F.col(c) == F.lit(v) for c, v in zip(partition_by, key)])
+    counts = [F.count_if(is_key(key)).alias(f"rows_{i}") for i, key in enumerate(keys)]
+    overwrite_partitions(df.observe(observed, *counts), path, partition_by)
+    rest = T.StructType([f for f in df.schema.fields if f.name not in partition_by])
+    for i, key in enumerate(keys):
+        if not observed.get.get(f"rows_{i}"):
+            folder = "/".join(f"{c}={v}" for c, v in zip(partition_by, key))
+            df.sparkSession.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written table with fixed types, columns in schema order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
