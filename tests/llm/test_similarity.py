@@ -48,6 +48,21 @@ def test_classes_match_all_pairs(spark):
     assert links[5] == 0 and links[len(texts) - 1] == 1
 
 
+def links_of_all_pairs(texts: list[str]) -> dict[str, int]:
+    return {a: sum(a != b and similarity.jaccard(a, b) >= similarity.THRESHOLD for b in texts) for a in texts}
+
+
+def test_every_link_of_a_family_counts(spark, monkeypatch):
+    texts = sorted({*variants(6, 40, 3), *variants(7, 3, 9, 6000), *variants(8, 2, 1), "a text on its own, in seven words"})
+    df = spark.createDataFrame([(t,) for t in texts * 2], "text string").repartition(3)
+    expected = links_of_all_pairs(texts)
+    assert max(expected.values()) > 10
+    for block in 512, 8:
+        monkeypatch.setattr(similarity, "BLOCK", block)
+        got = [(r.doc.text, r.n_links) for r in similarity.similar_classes(df).collect()]
+        assert sorted(got) == sorted([*expected.items()] * 2)
+
+
 def test_one_document_per_class_stays(spark):
     schema = "doc_id int, text string, row string, class string"
     texts = variants(5, 8, 1) + ["something else entirely, in more than five words"]

@@ -10,7 +10,9 @@ threshold is below a tolerance. Pairs that stay are verified on their words.
 Buckets never emit all their pairs. Every member is compared with the bucket's
 first node, which settles most groups. What is left are buckets whose
 members fell into several classes; they are compared in blocks of bounded size
-until no similar pair is left in two classes. Pairs inside one class are not listed.
+until no similar pair is left in two classes. Links are then counted inside each
+class, where all similar pairs lie: blocks of nodes are compared with each other,
+and only the counts come out, not the pairs.
 """
 
 from __future__ import annotations
@@ -37,8 +39,10 @@ BANDS, BAND = 32, 5
 TOLERANCE = 1e-6
 #: MinHash values compared between two looks at the posterior.
 STEP = 16
-#: Nodes of a bucket that are compared in one task with as many others.
+#: Nodes of a bucket or class that are compared in one task with as many others.
 BLOCK = 512
+#: Shingles counted at a time when two blocks are compared.
+WIDTH = 4096
 
 _VALUES = BANDS * BAND
 _SEEDS = mix(np.arange(1, 2 * _VALUES + 1, dtype=np.uint64)).astype(np.uint32)
@@ -199,6 +203,13 @@ def _compare_blocks(block_pair: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """``members`` once per pair of blocks that they are in, ``low`` and ``high``; their group has ``blocks`` blocks."""
+    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    paired = members.withColumn("block", block).select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "blocks")
+
+
 def _links_between_classes(buckets: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links that join classes whose nodes share a bucket.
 
@@ -211,16 +222,63 @@ def _links_between_classes(buckets: DataFrame, labels: DataFrame, sketches: Data
     blocks = F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")
     members = classed.join(mixed.where("low < high and n > 2").select("bucket", blocks), "bucket")
     members = store(members.where("node != first").select("bucket", "node", "label", "blocks"), "mixed-buckets")
-    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    paired = members.withColumn("block", block).select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "blocks")
     texts = sketches.select(F.col("row").alias("node"), F.col("doc.text").alias("text"), "signature", "bands")
     texts = mark_known(texts, "node", members.select("node")).where("known").drop("known")
-    return paired.join(texts, "node").groupBy("bucket", "low", "high").applyInArrow(_compare_blocks, "a bigint, b bigint")
+    return _block_pairs(members).join(texts, "node").groupBy("bucket", "low", "high").applyInArrow(_compare_blocks, "a bigint, b bigint")
 
 
-def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``docs`` with their sketches, and the class and number of links of each ``row``."""
+def _count_in_blocks(block_pair: pa.Table) -> pa.Table:
+    """For the nodes of one or two blocks of a class, how many nodes of the other block are similar to each.
+
+    The shingles that two nodes have in common are counted for all pairs at
+    once, as a product of the tables that tell which node has which shingle.
+    """
+    low, high = (block_pair.column(c)[0].as_py() for c in ("low", "high"))
+    nodes, block = (block_pair.column(c).to_numpy() for c in ("node", "block"))
+    texts = block_pair.column("text").combine_chunks()
+    shingles = [_shingles(w, r, i) for _, _, w in pieces(texts) for r in [w.runs(SHINGLE)] for i in range(len(w.first) - 1)]
+    sizes = np.array([len(s) for s in shingles])
+    _, place, often = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    shared = often[place] > 1
+    place, owner = (np.cumsum(often > 1) - 1)[place[shared]], np.repeat(np.arange(len(nodes)), sizes)[shared]
+    order = np.argsort(place)
+    place, owner = place[order], owner[order]
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    common = np.zeros((len(left), len(right)))
+    for start in range(0, int((often > 1).sum()), WIDTH):
+        here = slice(*np.searchsorted(place, [start, start + WIDTH]))
+        has = np.zeros((len(nodes), WIDTH), np.float32)
+        has[owner[here], place[here] - start] = 1
+        common += has[left] @ has[right].T
+    similar = common / (sizes[left, None] + sizes[right] - common) >= THRESHOLD
+    links = np.zeros(len(nodes), np.int64)
+    if low == high:
+        np.fill_diagonal(similar, False)
+    else:
+        links[right] = similar.sum(axis=0)
+    links[left] = similar.sum(axis=1)
+    return pa.table({"node": nodes, "n": links})
+
+
+def _link_counts(labels: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``n_links`` of every node in ``labels``: the nodes of its class that are similar to it.
+
+    Two nodes that are a class by themselves are similar. Larger classes are
+    cut into blocks of about ``BLOCK`` nodes and each pair of blocks is one
+    task's work.
+    """
+    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
+    sized = store(labels.join(sizes, "label"), "class-sizes")
+    members = sized.where("size > 2").select("label", "node", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    texts = mark_known(sketches.select(F.col("row").alias("node"), F.col("doc.text").alias("text")), "node", members.select("node"))
+    compared = _block_pairs(members).join(texts.where("known").drop("known"), "node")
+    counted = compared.groupBy("label", "low", "high").applyInArrow(_count_in_blocks, "node bigint, n bigint")
+    pairs = sized.where("size = 2").select("node", F.lit(1).cast("long").alias("n_links"))
+    return pairs.union(counted.groupBy("node").agg(F.sum("n").alias("n_links")))
+
+
+def _classes(docs: DataFrame, count_links: bool) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` with their sketches, and the class and, if wanted, the number of links of each ``row``."""
     sketched = docs.select(F.struct("*").alias("doc"))
     schema = schema_of(sketched, "doc", "shingles_id binary, signature binary, bands array<bigint>")
     sketched = sketched.mapInArrow(_sketch, schema)
@@ -237,10 +295,11 @@ def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     links = store(links.union(between).distinct(), "links")
     labels = components(links)
 
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    of_nodes = nodes.join(labels, "node", "left").join(counts, "node", "left")
+    of_nodes, found = nodes.join(labels, "node", "left"), [F.coalesce("label", "node", "row").alias("class")]
+    if count_links:
+        of_nodes = of_nodes.join(_link_counts(labels, sketches), "node", "left")
+        found.append(F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
     members = sketches.select("row", "shingles_id").join(of_nodes, "shingles_id", "left")
-    found = F.coalesce("label", "node", "row").alias("class"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     return sketches, store(members.select("row", *found), "classes")
 
 
@@ -249,18 +308,18 @@ def similar_classes(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``text``. Rows in one class are copies or connected by
     texts of similarity 0.8 or more; ``class`` is the smallest ``row`` in it.
-    ``n_links`` counts the links found at a row's text, at least one for every
-    text that is similar to a different one. Texts of fewer than five words are
+    ``n_links`` counts the different texts that are similar to a row's text;
+    texts with the same shingles count as one. Texts of fewer than five words are
     similar only if all their words agree. NULL texts and texts without words
     are similar to nothing. Repeated rows share a class.
     """
-    sketches, members = _classes(docs)
+    sketches, members = _classes(docs, count_links=True)
     return sketches.select("doc", "row").join(members, "row")
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of similar texts, with its columns unchanged."""
-    sketches, members = _classes(docs)
+    sketches, members = _classes(docs, count_links=False)
     dropped = members.where("row != class").select("row")
     marked = mark_known(sketches.select("doc", "row"), "row", dropped)
     unsure = marked.where("known").join(dropped, "row", "left_anti")
@@ -269,7 +328,7 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of every document, named after one of its documents, and its number of links."""
-    sketches, members = _classes(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    sketches, members = _classes(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), count_links=True)
     ids = sketches.select("row", "doc.doc_id")
     named = ids.select(F.col("row").alias("class"), F.col("doc_id").alias("class_id"))
     return members.join(ids, "row").join(named, "class").select("doc_id", "class_id", "n_links")
