@@ -63,6 +63,12 @@ def test_every_link_of_a_family_counts(spark, monkeypatch):
         assert sorted(got) == sorted([*expected.items()] * 2)
 
 
+def test_short_texts_alone_in_their_partition(spark):
+    df = spark.createDataFrame([("two words",), ("just three words",)], "text string").repartitionByRange(2, "text")
+    assert df.rdd.glom().map(len).collect() == [1, 1]
+    assert sorted(r.n_links for r in similarity.similar_classes(df).collect()) == [0, 0]
+
+
 def test_one_document_per_class_stays(spark):
     schema = "doc_id int, text string, row string, class string"
     texts = variants(5, 8, 1) + ["something else entirely, in more than five words"]

@@ -52,7 +52,7 @@ class Words:
     def runs(self, size: int) -> np.ndarray:
         """Hash of the ``size`` words from each word on; runs that would leave their text are left in place, see ``whole``."""
         h, out = self.hashes, np.zeros(len(self.hashes), np.uint64)
-        for k in range(size):
+        for k in range(min(size, len(h))):
             out[: len(h) - k] = mix(out[: len(h) - k] + h[k:] * np.uint64(2 * k + 3))
         return out
 
