@@ -7,7 +7,8 @@ script, card numbers keep a valid check digit, names keep their title's gender.
 The same identity gets the same surrogate in every document, however it is
 written. Surrogates of all identities are compared with each other and with the
 originals; where two meet, all but one are drawn again, until every identity
-has a surrogate of its own.
+has a surrogate of its own. After a few draws surrogates get longer, so that
+formats with few values don't run out. Secrets that are masked already stay.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ SYLLABLES = {
 #: Letters that replace each other; other letters are replaced by small Latin ones.
 SCRIPTS = ["abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщыэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
 HEX_LETTERS = "abcdef"
+#: What replaces the signs of secrets that have neither letters nor digits.
+SIGNS = "!#$%&*+-/=?@^_~"
+#: Draws in an identity's own length; after as many more, surrogates get one longer again.
+DRAWS = 4
 
 PATTERNS = {
     "email": r"[^\W_][\w.+%-]{0,63}@(?:[^\W_](?:[\w-]{0,62})\.)+[^\W\d_]{2,}",
@@ -48,6 +53,8 @@ PATTERNS = {
     "secret": r"(?i:(?<![^\W_])(?:password|passwd|token|secret|api_key)\s?[=:]\s?\"?)(?P<value>[^\s\"]{8,})",
     "person": rf"(?<!\w)(?P<title>{'|'.join(TITLES)})\.? (?P<name>[^\W\d_a-z][^\W\d_]+(?: [^\W\d_a-z][^\W\d_]+)?)",
 }
+#: One sign over and over, as in "password: ********", and what may close the sentence.
+_MASKED = re.compile(r"([\W_])\1+[.,;:!?)\]}>']*")
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
 
 ENTITY = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("identity", pa.string())])
@@ -59,6 +66,8 @@ def find_entities(text: str) -> list[dict]:
     for m in _ENTITY.finditer(text):
         kind = m.lastgroup if m.lastgroup in PATTERNS else next(k for k in PATTERNS if m[k])
         start, end = m.span("value" if kind == "secret" else "name" if kind == "person" else kind)
+        if kind == "secret" and _MASKED.fullmatch(text, start, end):
+            continue
         if kind == "person":
             names = [(w.start() + start, w.end() + start) for w in re.finditer(r"\S+", text[start:end])]
             kinds = [f"given-{TITLES[m['title']]}", "surname"][-len(names) :]
@@ -76,7 +85,7 @@ def _check_digit(digits: str) -> str:
 
 
 def surrogate(kind: str, identity: str, key: bytes, draw: int) -> str:
-    """The ``draw``-th surrogate of an identity, in the identity's own form."""
+    """The ``draw``-th surrogate of an identity, in the identity's own form; late draws are longer."""
     seed = hmac.new(key, f"{kind}\0{identity}\0{draw}".encode(), hashlib.sha256).digest()
     noise = (b for i in count() for b in hashlib.sha256(seed + i.to_bytes(4, "big")).digest())
     pick = lambda choices: choices[(next(noise) * 256 + next(noise)) % len(choices)]
@@ -84,10 +93,15 @@ def surrogate(kind: str, identity: str, key: bytes, draw: int) -> str:
         consonants, vowels, endings = SYLLABLES["cyrillic" if "а" <= identity[0] <= "я" else "latin"]
         body = "".join(pick(consonants) + pick(vowels) for _ in range(2 + draw))
         return body + pick(consonants) + pick(endings[kind[-1]] if kind != "surname" else [pick(vowels) + pick(consonants)])
+    longer = draw // DRAWS
     if kind == "ip":
-        ranges = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
-        return ".".join(str(pick(ranges[len(part)])) for part in identity.split("."))
+        # Parts of more than three digits come last, when no real address is left.
+        sizes = [max(min(3, len(part) + longer), longer) for part in identity.split(".")]
+        return ".".join(str(pick(range(100, 256) if n == 3 else range(10 ** (n - 1), 10**n))) for n in sizes)
     keep = 1 if kind in ("card", "phone") else 4 if kind == "key" else 0
+    checked = kind == "card" and _check_digit(identity[:-1]) == identity[-1]
+    worded = any(c.isalnum() for c in identity)
+    identity = identity[:keep] + next((c for c in identity[keep:] if c.isalnum()), "*") * longer + identity[keep:]
     tail = len(identity) - identity[::-1].index(".") - 1 if kind == "email" else len(identity)
     out = list(identity)
     letters = [HEX_LETTERS] if kind == "secret" and re.fullmatch(r"[0-9a-f]+", identity) else SCRIPTS
@@ -95,10 +109,12 @@ def surrogate(kind: str, identity: str, key: bytes, draw: int) -> str:
         c = identity[i]
         if c.isdigit():
             out[i] = pick("0123456789")
-        elif c.isalpha():
+        elif c.isalnum():
             script = next((s for s in letters if c.lower() in s), letters[0])
             out[i] = pick(script).upper() if c.isupper() else pick(script)
-    if kind == "card" and _check_digit(identity[:-1]) == identity[-1]:
+        elif not worded:
+            out[i] = pick(SIGNS)
+    if checked:
         out[-1] = _check_digit("".join(out[:-1]))
     return "".join(out)
 
@@ -107,7 +123,7 @@ def dress(replacement: str, original: str, kind: str) -> str:
     """The surrogate written the way the original was: its separators and its capitals."""
     if kind in ("card", "phone"):
         digits = iter(replacement)
-        return "".join(next(digits) if c.isdigit() else c for c in original)
+        return "".join(next(digits) if c.isdigit() else c for c in original) + "".join(digits)
     if kind.startswith(("given", "surname")):
         return replacement.upper() if original.isupper() else replacement.capitalize()
     if kind == "email" and len(replacement) == len(original):
