@@ -12,6 +12,8 @@ _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
 _LOWERED = (_BYTES + 32 * _UPPER).astype(np.uint64) + np.uint64(1)
 _IN_WORD = (_BYTES >= 128) | _UPPER | ((_BYTES >= 97) & (_BYTES <= 122)) | ((_BYTES >= 48) & (_BYTES <= 57))
+#: Bytes of words between white space: everything but blanks, tabs and line ends.
+SPACED = ~((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text per numpy pass; longer texts are taken whole.
 PIECE = 2 << 20
@@ -28,12 +30,13 @@ class Words:
     """The words of several texts: ``hashes``, byte ``starts`` and ``ends``, and the texts' ranges in ``first``.
 
     Words are runs of digits, ASCII letters (case ignored) and all non-ASCII
-    characters. Text ``i`` has the words from ``first[i]`` to ``first[i + 1]``.
+    characters, or of the bytes that ``in_word`` allows. Text ``i`` has the
+    words from ``first[i]`` to ``first[i + 1]``.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = _IN_WORD):
         self.data, begin = data, offsets - offsets[0]
-        word = _IN_WORD[data]
+        word = in_word[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[begin] = True
         before = np.concatenate([[False], word[:-1]]) & ~edge[:-1]
@@ -67,7 +70,7 @@ class Words:
         return b" ".join(raw).decode()
 
 
-def pieces(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
+def pieces(texts: pa.Array, in_word: np.ndarray = _IN_WORD) -> Iterator[tuple[int, int, Words]]:
     """The texts in pieces of about ``PIECE`` bytes: first and last row, and their words. NULL is an empty text."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -76,5 +79,5 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PIECE, "right")) - 1)
         end = min(end, len(texts))
-        yield row, end, Words(data[offsets[row] : offsets[end]], offsets[row : end + 1])
+        yield row, end, Words(data[offsets[row] : offsets[end]], offsets[row : end + 1], in_word)
         row = end
