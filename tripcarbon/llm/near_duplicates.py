@@ -9,9 +9,12 @@ of 0.8 they miss every table with a probability of 3e-5, with a third of the
 values that separate tables would take.
 
 Texts with equal shingle sets become one node, so copies cost nothing more. In
-each bucket all nodes are checked against its first node. Buckets whose nodes
-are still in different components are then compared in blocks of bounded size.
-Every link is confirmed on the full shingle sets.
+each bucket all nodes are checked against its first node, which settles most
+families of copies. In a bucket that still has several components, the nodes
+outside the largest are compared with all of that component and with each other,
+in blocks of bounded size; the component's own nodes are not compared again. Pairs that agree on too
+few MinHash values are dropped early, and every link is confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ SIDE, HALF, PARTNERS = 20, 3, 3
 VALUES = 2 * SIDE * HALF
 #: Texts that agree on fewer of the ``VALUES`` are taken as different; at the threshold the chance of that is below 1e-7.
 LEAST_EQUAL = 70
-#: Nodes of a bucket that are compared in one task with as many others.
+#: Nodes that are compared in one task with as many others.
 BLOCK = 512
 
 _SEEDS = mix(np.arange(1, 2 * VALUES + 1, dtype=np.uint64)).astype(np.uint32)
@@ -91,27 +94,33 @@ def similar(left: np.ndarray, right: np.ndarray) -> bool:
     return 100 * common >= PERCENT * (len(left) + len(right) - common)
 
 
+def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, VALUES) for c in ("left", "right"))
+        yield batch.select(["a", "b"]).filter(pa.array((left == right).sum(axis=1) >= LEAST_EQUAL))
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        # A bucket's first text stands in many rows; it is hashed once.
+        # A picked text stands in many rows; it is hashed once.
         texts = pa.chunked_array([batch.column("left"), batch.column("right")]).combine_chunks().dictionary_encode()
         sets, at = list(shingle_sets(texts.dictionary)), texts.indices.to_numpy()
         linked = [similar(sets[a], sets[b]) for a, b in zip(at[: len(batch)], at[len(batch) :])]
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _firsts_links(buckets: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Links between the first node of a bucket and the others in it."""
-    pairs = buckets.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    pairs = store(pairs, "first-pairs")
-    known = mark_known(sketches.select("row", "text"), "row", pairs.select(F.explode(F.array("a", "b")))).where("known")
-    texts = store(known.select("row", "text"), "paired-texts")
-    both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    return store(both.select("a", "b", "left", "right").mapInArrow(_confirm, "a bigint, b bigint"), "links")
+def _confirmed(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs ``a`` and ``b`` whose texts are similar."""
+    for column, keep in (("signature", _agree), ("text", _confirm)):
+        pairs = store(pairs, "duplicate-pairs")
+        needed = mark_known(sketches.select("row", column), "row", pairs.select(F.explode(F.array("a", "b")))).where("known").drop("known")
+        both = pairs.join(needed.toDF("a", "left"), "a").join(needed.toDF("b", "right"), "b")
+        pairs = both.select("a", "b", "left", "right").mapInArrow(keep, "a bigint, b bigint")
+    return store(pairs, "duplicate-links")
 
 
 def _compare(pair: pa.Table) -> pa.Table:
-    """Links between different components among the nodes of one or two blocks of a bucket; one per merger."""
+    """Links between different components among the nodes of one or two blocks; one per merger."""
     low, high = pair.column("low")[0].as_py(), pair.column("high")[0].as_py()
     nodes, labels, block = (pair.column(c).to_numpy() for c in ("node", "label", "block"))
     labels, sets = labels.copy(), list(shingle_sets(pair.column("text").combine_chunks()))
@@ -131,22 +140,29 @@ def _compare(pair: pa.Table) -> pa.Table:
 def _links_between(buckets: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links that join components whose nodes share a bucket.
 
-    Buckets with the same nodes are compared once. A bucket is cut into blocks
-    of about ``BLOCK`` nodes, and each pair of blocks is one task's work.
+    ``strays`` are outside the component that most nodes of their bucket are in. They make
+    the first blocks of that component's group and its own nodes the rest; pairs
+    of blocks with a stray in them are one task's work each.
     """
     labelled = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    content = F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
-    mixed = labelled.groupBy("key").agg(content.alias("content"), F.min("label").alias("low"), F.max("label").alias("high"))
-    mixed = mixed.where("low < high and content.n > 2").groupBy("content").agg(F.min("key").alias("key"))
-    mixed = mixed.select("key", F.ceil(F.col("content.n") / BLOCK).cast("int").alias("blocks"))
-    members = store(labelled.join(mixed, "key").select("key", "node", "label", "blocks"), "mixed-buckets")
-
-    block = F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")
-    paired = members.select("key", "node", "label", block, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    counts = labelled.groupBy("key", "label").agg(F.count("*").alias("n"))
+    mixed = counts.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"), F.sum("n").alias("n"))
+    mixed = mixed.where("labels > 1 and n > 2").select("key", "main")
+    strays = labelled.join(mixed, "key").where("label != main").select("main", "node", "label").distinct()
+    strays = store(strays, "strays")
+    blocks = lambda name: F.ceil(F.count("*") / BLOCK).cast("int").alias(name)
+    sizes = strays.groupBy("main").agg(blocks("strays"))
+    own = labels.select(F.col("label").alias("main"), "node", "label")
+    sizes = store(sizes.join(own.groupBy("main").agg(blocks("own")), "main", "left").na.fill(0), "stray-groups")
+
+    place = lambda n: F.pmod(F.xxhash64("node"), n)
+    meets = lambda n: F.explode(F.sequence(F.lit(0), n - 1)).alias("other")
+    rows = strays.join(sizes, "main").select("main", "node", "label", place(F.col("strays")).alias("block"), meets(F.col("strays") + F.col("own")))
+    rest = own.join(sizes, "main").select("main", "node", "label", (F.col("strays") + place(F.col("own"))).alias("block"), meets(F.col("strays")))
+    members = store(rows.union(rest).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}), "stray-blocks")
     texts = mark_known(sketches.select(F.col("row").alias("node"), "text", "signature"), "node", members.select("node"))
-    compared = paired.join(texts.where("known").drop("known"), "node")
-    return compared.groupBy("key", "low", "high").applyInArrow(_compare, "a bigint, b bigint")
+    compared = members.join(texts.where("known").drop("known"), "node")
+    return compared.groupBy("main", "low", "high").applyInArrow(_compare, "a bigint, b bigint")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -172,7 +188,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     keys = sketches.select(F.col("row").alias("node"), "tables").join(nodes.select("node"), "node").select("node", F.explode("tables").alias("key"))
     firsts = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = store(keys.join(firsts, "key"), "duplicate-buckets")
-    links = _firsts_links(buckets, sketches)
+    pairs = buckets.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b"))
+    links = _confirmed(pairs.distinct(), sketches)
     links = store(links.union(_links_between(buckets, components(links), sketches)), "all-links")
 
     classes = nodes.join(components(links), "node", "left").select("same", F.coalesce("label", "node").alias("class"))
