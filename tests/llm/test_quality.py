@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -67,6 +68,31 @@ def test_outliers_of_a_source_go_and_its_usual_documents_stay(spark):
     assert all(kept[i] for i in range(150)) and all(kept[1000 + i] for i in range(150))
 
 
+def upper_limit(values: list[float], floor: float) -> float:
+    """Median and upper quartile of values rounded as in a sketch, and the fence above them."""
+    cells = sorted(round(math.log1p(v / quality.FINE) * quality.STEPS) for v in values)
+    mid, high = (math.expm1(cells[math.ceil(q * len(cells)) - 1] / quality.STEPS) * quality.FINE for q in (0.5, 0.75))
+    return high + max(quality.FENCE * (high - mid), floor)
+
+
+def test_verdicts_match_plain_version(spark, odd_dir):
+    judged = quality.judge(spark.read.parquet(f"{odd_dir}/documents.parquet")).collect()
+    good = [r for r in judged if not r.base_failed]
+    for ratio, floor in quality.RATIOS.items():
+        of_lang, of_source = defaultdict(list), defaultdict(list)
+        for r in good:
+            of_lang[r.doc.lang].append(r.ratios[ratio])
+            of_source[r.doc.lang, r.doc.source].append(r.ratios[ratio])
+        for r in good:
+            own = of_source[r.doc.lang, r.doc.source]
+            weighed = len(own) * upper_limit(own, floor) + quality.PRIOR * upper_limit(of_lang[r.doc.lang], floor)
+            if r.ratios[ratio] > weighed / (len(own) + quality.PRIOR):
+                assert not r.kept
+                good = [x for x in good if x is not r]
+    assert all(r.kept for r in good)
+    assert sum(r.kept for r in judged) == len(good)
+
+
 def test_empty_table_and_clashing_names(spark):
     schema = "doc_id long, text string, lang string, source string, kept string, measures int, doc string"
     assert quality.judge(spark.createDataFrame([], schema)).count() == 0

@@ -2,12 +2,13 @@
 
 Each document gets a few ratios (symbols per word, repeated lines, words that
 echo the word before, word length). Per language and source, every ratio is
-summarised by a quantile sketch: row counts over rounded values. Such
-sketches merge by adding counts, so they are built map-side, a source with a
-third of all rows costs no more than a small one, and the sketches of small
-sources merge into one for their language. A document is rejected when a
-ratio lies far beyond its group's upper quartile, or when it breaks one of the
-two base rules.
+summarised by a quantile sketch: row counts over values rounded to a few percent,
+so a sketch has a thousand cells at most. Sketches merge by adding counts, so they are built
+map-side, a source with a third of all rows costs no more than a small one, and
+the sketches of all sources merge into one for their language. A ratio's limit
+lies far beyond the upper quartile. A source's own limit and that of its language are
+averaged: the more documents a source has, the more its own counts. A document
+is rejected when a ratio exceeds the limit, or when it breaks one of the two base rules.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tripcarbon.llm.text import let, split_words, store
+from tripcarbon.llm.text import let, split_words, store, without
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -26,10 +27,10 @@ SYMBOLS = "#*$%&|<>"
 #: Ratio, smallest distance from the upper quartile that counts as an outlier. The floors keep a
 #: group whose documents are all alike from rejecting the first one that differs a little.
 RATIOS = {"symbol_ratio": 0.25, "dup_line_ratio": 0.5, "echo_ratio": 0.2, "word_length": 6.0}
-#: Steps per unit of a ratio in the sketch.
-RESOLUTION = 200
-#: Groups with fewer documents use the merged sketch of their language.
-MIN_GROUP = 100
+#: Cells of a sketch per e-fold of a ratio, and the ratio below which cells have equal width.
+STEPS, FINE = 50, 0.1
+#: A language's limit counts as much as that of a source with so many documents.
+PRIOR = 100
 #: Times the spread between median and upper quartile that a ratio may exceed the quartile.
 FENCE = 8.0
 
@@ -91,9 +92,17 @@ def _with_ratios(measured: DataFrame) -> DataFrame:
     return measured.withColumns({"ratios": ratios, "base_failed": failed})
 
 
+def _cell(ratio: Column) -> Column:
+    return F.round(F.log1p(ratio / FINE) * STEPS).cast("long")
+
+
+def _value(cell: Column) -> Column:
+    return F.expm1(cell / STEPS) * FINE
+
+
 def sketches(scored: DataFrame) -> DataFrame:
     """Quantile sketches: rows per language, source, ratio and rounded value, of documents that pass the base rules."""
-    cells = F.array(*[F.struct(F.lit(r).alias("ratio"), F.round(F.col("ratios")[r] * RESOLUTION).cast("long").alias("cell")) for r in RATIOS])
+    cells = F.array(*[F.struct(F.lit(r).alias("ratio"), _cell(F.col("ratios")[r]).alias("cell")) for r in RATIOS])
     return (
         scored.where(~F.col("base_failed"))
         .select("doc.lang", "doc.source", F.inline(cells))
@@ -110,7 +119,7 @@ def limits(sketch: DataFrame, *group: str) -> DataFrame:
     merged = sketch.groupBy(*group, "ratio", "cell").agg(F.sum("n").alias("n"))
     by = Window.partitionBy(*group, "ratio")
     ranked = merged.withColumns({"upto": F.sum("n").over(by.orderBy("cell")), "rows": F.sum("n").over(by)})
-    at = lambda q: F.min(F.when(F.col("upto") >= q * F.col("rows"), F.col("cell"))) / RESOLUTION
+    at = lambda q: _value(F.min(F.when(F.col("upto") >= q * F.col("rows"), F.col("cell"))))
     quartiles = ranked.groupBy(*group, "ratio").agg(F.max("rows").alias("rows"), at(0.5).alias("mid"), at(0.75).alias("high"))
     floor = F.create_map(*[F.lit(x) for pair in RATIOS.items() for x in pair])[F.col("ratio")]
     limit = F.col("high") + F.greatest(FENCE * (F.col("high") - F.col("mid")), floor)
@@ -133,22 +142,29 @@ def judge_measured(rows: DataFrame) -> DataFrame:
     """``judge`` for rows that carry ``doc``, with ``lang`` and ``source`` at least, and their ``measures``."""
     scored = store(_with_ratios(rows), "quality-measures")
     sketch = store(sketches(scored), "quality-sketches")
-    own = store(limits(sketch, "lang", "source").where(F.col("group_rows") >= MIN_GROUP), "quality-limits")
+    own = store(limits(sketch, "lang", "source"), "quality-limits")
     wide = store(limits(sketch, "lang"), "quality-limits")
-    pack = lambda df, name, *keys: df.select(*[F.col(k).alias(f"{name}_{k}") for k in keys], F.struct(*RATIOS).alias(name))
+    pack = lambda df, name, *keys: df.select(*[F.col(k).alias(f"{name}_{k}") for k in keys], F.struct("group_rows", *RATIOS).alias(name))
     own, wide = pack(own, "own", "lang", "source"), pack(wide, "wide", "lang")
     lang, source = F.col("doc.lang"), F.col("doc.source")
     joined = scored.join(own, lang.eqNullSafe(own.own_lang) & source.eqNullSafe(own.own_source), "left")
     joined = joined.join(wide, lang.eqNullSafe(wide.wide_lang), "left")
     kept = ~F.col("base_failed")
     for ratio in RATIOS:
-        kept &= F.col("ratios")[ratio] <= F.coalesce(F.col("own")[ratio], F.col("wide")[ratio])
+        own_limit, rows = F.col("own")[ratio], F.col("own")["group_rows"]
+        kept &= F.col("ratios")[ratio] <= (own_limit * rows + F.col("wide")[ratio] * PRIOR) / (rows + PRIOR)
     return joined.select(*scored.columns, F.coalesce(kept, F.lit(False)).alias("kept"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, with their columns unchanged."""
-    return judge(docs).where("kept").select("doc.*")
+    """The documents that pass the quality rules, with their columns unchanged.
+
+    Only keys and measures are stored on the way, no text. An empty table gives an empty result.
+    """
+    key = F.concat_ws(":", F.md5(F.coalesce("text", F.lit(""))), F.xxhash64("lang", "source"))
+    rows = docs.select(F.struct("lang", "source", key.alias("key")).alias("doc"), measures(F.col("text")).alias("measures"))
+    rejected = store(judge_measured(rows).where("not kept").select("doc.key").distinct(), "quality-rejected")
+    return without(docs, key, rejected)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
