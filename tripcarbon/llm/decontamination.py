@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tripcarbon.llm.hashing import pieces
-from tripcarbon.llm.text import mark_known, schema_of, store
+from tripcarbon.llm.text import mark_known, schema_of, store, without
 
 WINDOW = 10
 SHINGLE = 3
@@ -157,9 +157,13 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without any benchmark passage, with their columns unchanged."""
-    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return find_passages(docs.select("text", F.struct("*").alias("doc")), items).where("n_hit = 0").select("doc.*")
+    """The documents without any benchmark passage, with their columns unchanged.
+
+    Only keys and places are stored on the way, no text. An empty table gives an empty result.
+    """
+    items, key = spark.read.parquet(f"{data_dir}/benchmark.parquet"), F.md5(F.coalesce("text", F.lit("")))
+    found = find_passages(docs.select("text", F.struct(key.alias("key")).alias("doc")), items)
+    return without(docs, key, store(found.where("n_hit > 0").select("doc.key").distinct(), "contaminated"))
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

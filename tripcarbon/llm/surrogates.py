@@ -16,6 +16,8 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import secrets
+from bisect import bisect
 from collections.abc import Iterator
 from itertools import count
 
@@ -24,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcarbon.llm.text import schema_of, store
+from tripcarbon.llm.text import mark_known, schema_of, store
 
 #: Titles that give a person away, with the gender that the surrogate keeps.
 TITLES = {
@@ -35,6 +37,7 @@ TITLES = {
 SYLLABLES = {
     "latin": ("bdfgklmnprstv", "aeiou", {"m": ["n", "r", "s"], "f": ["a", "ia", "ina"]}),
     "cyrillic": ("бвгдзклмнпрст", "аеиоу", {"m": ["н", "р", "в"], "f": ["а", "ия", "ина"]}),
+    "greek": ("βγδζκλμνπρστ", "αεηιοω", {"m": ["ας", "ης", "ος"], "f": ["α", "η", "ια"]}),
 }
 #: Letters that replace each other; other letters are replaced by small Latin ones.
 SCRIPTS = ["abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщыэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
@@ -55,18 +58,24 @@ PATTERNS = {
 }
 #: One sign over and over, as in "password: ********", and what may close the sentence.
 _MASKED = re.compile(r"([\W_])\1+[.,;:!?)\]}>']*")
+#: Numbers of sections and versions, such as 1.2.3.4, which look like addresses.
+_SECTION = re.compile(r"\d(?:\.\d){3}")
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
 
 ENTITY = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("identity", pa.string())])
 
 
 def find_entities(text: str) -> list[dict]:
-    """Places, kinds and identities of personal data. A person's given name and surname are entities of their own."""
+    """Places, kinds and identities of personal data, in the order of the text.
+
+    A person's given name and surname are entities of their own. Once a title
+    gives a name away, it is found wherever else it stands in the text.
+    """
     found = []
     for m in _ENTITY.finditer(text):
         kind = m.lastgroup if m.lastgroup in PATTERNS else next(k for k in PATTERNS if m[k])
         start, end = m.span("value" if kind == "secret" else "name" if kind == "person" else kind)
-        if kind == "secret" and _MASKED.fullmatch(text, start, end):
+        if kind == "secret" and _MASKED.fullmatch(text, start, end) or kind == "ip" and _SECTION.fullmatch(text, start, end):
             continue
         if kind == "person":
             names = [(w.start() + start, w.end() + start) for w in re.finditer(r"\S+", text[start:end])]
@@ -76,7 +85,13 @@ def find_entities(text: str) -> list[dict]:
             found.append((start, end, kind, re.sub(r"\D", "", text[start:end])))
         else:
             found.append((start, end, kind, text[start:end] if kind in ("key", "secret") else text[start:end].lower()))
-    return [dict(zip(("start", "end", "kind", "identity"), e)) for e in found]
+    if names := {text[a:b]: (kind, identity) for a, b, kind, identity in found if kind.startswith(("given", "surname"))}:
+        taken = sorted(found)
+        for m in re.finditer(rf"(?<!\w)(?:{'|'.join(map(re.escape, names))})(?!\w)", text):
+            before = bisect(taken, (m.end(),)) - 1
+            if before < 0 or taken[before][1] <= m.start():
+                found.append((*m.span(), *names[m[0]]))
+    return [dict(zip(("start", "end", "kind", "identity"), e)) for e in sorted(found)]
 
 
 def _check_digit(digits: str) -> str:
@@ -90,7 +105,8 @@ def surrogate(kind: str, identity: str, key: bytes, draw: int) -> str:
     noise = (b for i in count() for b in hashlib.sha256(seed + i.to_bytes(4, "big")).digest())
     pick = lambda choices: choices[(next(noise) * 256 + next(noise)) % len(choices)]
     if kind in ("given-m", "given-f", "surname"):
-        consonants, vowels, endings = SYLLABLES["cyrillic" if "а" <= identity[0] <= "я" else "latin"]
+        script = "cyrillic" if "а" <= identity[0] <= "я" else "greek" if "ά" <= identity[0] <= "ώ" else "latin"
+        consonants, vowels, endings = SYLLABLES[script]
         body = "".join(pick(consonants) + pick(vowels) for _ in range(2 + draw))
         return body + pick(consonants) + pick(endings[kind[-1]] if kind != "surname" else [pick(vowels) + pick(consonants)])
     longer = draw // DRAWS
@@ -157,13 +173,17 @@ def assign(identities: DataFrame, key: bytes) -> DataFrame:
 def _detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [find_entities(t) if t else [] for t in batch.column("text").to_pylist()]
-        yield batch.append_column("entities", pa.array(found, pa.list_(ENTITY)))
+        columns = [batch.column("key"), pa.array(found, pa.list_(ENTITY))]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "entities"]).filter(pa.array(map(bool, found), pa.bool_()))
 
 
 def _replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for text, changes in zip(batch.column("text").to_pylist(), batch.column("changes").to_pylist()):
+            if not changes:
+                texts.append(text)
+                continue
             parts, at = [], 0
             for c in changes:
                 parts += [text[at : c["start"]], dress(c["surrogate"], text[c["start"] : c["end"]], c["kind"])]
@@ -173,34 +193,39 @@ def _replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(texts, pa.string()), counts], ["rest", "text", "n_replaced"])
 
 
-def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     """Per row of ``docs``: its other columns in ``rest``, its ``text`` with surrogates, and ``n_replaced``.
 
-    ``docs`` needs ``text``; NULL and empty texts stay as they are. The same
-    ``key`` gives the same surrogates for the same documents; without it they
-    can't be traced back. Only texts with personal data are shuffled.
+    ``docs`` needs ``text``; NULL and empty texts stay as they are, and equal
+    texts change alike. The same secret ``key`` gives the same surrogates for
+    the same documents; without it they can't be traced back. If none is given,
+    a new one is drawn and forgotten. A text is handled as a whole, however
+    long. Only texts with personal data are shuffled, and none is stored.
     """
+    key = key or secrets.token_bytes(32)
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
-    rows = docs.select(F.struct(*others or [F.lit(0)]).alias("rest"), "text")
+    rows = docs.select(F.struct(*others or [F.lit(0)]).alias("rest"), "text", F.md5("text").alias("key"))
     entity = "entities array<struct<start:int,end:int,kind:string,identity:string>>"
-    found = rows.mapInArrow(_detect, schema_of(rows, "rest", f"text string, {entity}"))
-    found = store(found.withColumn("row", F.monotonically_increasing_id()), "entities")
-    entities = found.where(F.size("entities") > 0).select("row", F.inline("entities"))
+    found = store(rows.select("key", "text").mapInArrow(_detect, f"key string, {entity}"), "entities")
+    # Copies of a text have the same entities.
+    entities = found.groupBy("key").agg(F.first("entities").alias("entities")).select("key", F.inline("entities"))
     mapping = assign(store(entities.select("kind", "identity").distinct(), "identities"), key)
     change = F.struct("start", "end", "kind", "surrogate")
-    changes = entities.join(mapping, ["kind", "identity"]).groupBy("row").agg(F.sort_array(F.collect_list(change)).alias("changes"))
-    touched = found.where(F.size("entities") > 0).join(changes, "row").select("rest", "text", "changes")
+    changes = entities.join(mapping, ["kind", "identity"]).groupBy("key").agg(F.sort_array(F.collect_list(change)).alias("changes"))
+    changes = store(changes, "text-changes")
+    marked = mark_known(rows, "key", changes.select("key"))
+    touched = marked.where("known").join(changes, "key", "left").select("rest", "text", F.coalesce("changes", F.array()).alias("changes"))
     replaced = touched.mapInArrow(_replace, schema_of(rows, "rest", "text string, n_replaced int"))
-    return found.where(F.size("entities") == 0).select("rest", "text", F.lit(0).alias("n_replaced")).union(replaced)
+    return marked.where("not known").select("rest", "text", F.lit(0).alias("n_replaced")).union(replaced)
 
 
-def mask_documents(spark: SparkSession, docs: DataFrame, data_dir: str, key: bytes = b"set your own key") -> DataFrame:
+def mask_documents(spark: SparkSession, docs: DataFrame, data_dir: str, key: bytes | None = None) -> DataFrame:
     """The documents with surrogates for personal data; all other columns unchanged."""
     masked = replace_personal_data(docs, key)
     return masked.select(*[F.col("text") if c == "text" else F.col(f"rest.`{c}`").alias(c) for c in docs.columns])
 
 
-def masked_documents(spark: SparkSession, data_dir: str, key: bytes = b"set your own key") -> DataFrame:
+def masked_documents(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """Every document's text with surrogates, and how many entities were replaced."""
     masked = replace_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), key)
     return masked.select("rest.doc_id", "text", "n_replaced")

@@ -55,3 +55,15 @@ def mark_known(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     marked = df.join(F.broadcast(table), F.shiftright(slot(F.col(column)), 6) == F.col("word"), "left")
     known = F.coalesce(F.col("bits").bitwiseAND(bit(F.col(column))) != 0, F.lit(False))
     return marked.withColumn("known", known).drop("word", "bits")
+
+
+def without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is not in the one column of ``dropped``.
+
+    Rows are told apart by a key that follows from their content, so nothing
+    has to be stored beside them, and only rows that may go are shuffled.
+    """
+    dropped = dropped.toDF("key")
+    marked = mark_known(docs.select(F.struct("*").alias("doc"), key.alias("key")), "key", dropped)
+    unsure = marked.where("known").join(dropped, "key", "left_anti")
+    return marked.where("not known").select("doc.*").union(unsure.select("doc.*"))
