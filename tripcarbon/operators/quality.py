@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcarbon.functions.columns import duration_seconds, year_start
+from tripcarbon.functions.columns import duration_seconds, source_year_of, year_start
 from tripcarbon.operators.cleaning import DISTANCE_MAX, DISTANCE_MIN, DURATION, PASSENGERS, Rule, rejection_reason
 from tripcarbon.schema import (
     CHECK_COLUMNS,
@@ -250,6 +250,18 @@ def profile_raw_trips(spark: SparkSession, raw: DataFrame, window: ReportWindow,
     )
 
 
+def profile_received(spark: SparkSession, raw: DataFrame, status: DataFrame, window: ReportWindow) -> DataFrame:
+    """``profile_raw_trips`` with the files loaded and left out; ``status`` has each file's name and its damage, if any."""
+    by = [F.concat(F.substring_index("file_name", "_", 1), F.lit("_taxi")).alias("fleet"), source_year_of("file_name").alias("year")]
+    counts = F.count_if(F.col("cause").isNull()).alias("files"), F.count_if(F.col("cause").isNotNull()).alias("damaged_files")
+    files = status.select(*by, "cause").rollup("fleet", "year").agg(*counts).where("fleet is not null")
+    profile = profile_raw_trips(spark, raw, window)
+    joined = profile.join(files, (F.col("vehicle_type") == F.col("fleet")) & F.col("source_year").eqNullSafe(F.col("year")), "left")
+    return joined.na.fill(0, ["files", "damaged_files"]).select(
+        "vehicle_type", "source_year", "files", "damaged_files", "trips", "mean_distance_mi"
+    )
+
+
 def lookup_stats(lookup: DataFrame) -> DataFrame:
     """Row count; mean, min, max and exact median factor; mean vehicle year."""
     g = F.col("co2_grams_per_mile")

@@ -36,8 +36,8 @@ from tripcarbon.schema import (
 )
 from tripcarbon.sources import files as file_reports
 from tripcarbon.sources import lookup as lookups
+from tripcarbon.sources import monthly, received
 from tripcarbon.sources.export import export_csv
-from tripcarbon.sources.monthly import read_monthly_folder
 from tripcarbon.sources.tables import new_run_folder, read_table, write_table
 from tripcarbon.sources.trips import raw_trips, standardized_trips
 
@@ -501,11 +501,32 @@ def reconcile_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_monthly_folder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load a folder of drifting monthly files into the raw table, leaving out damaged files."""
-    path = f"{out or new_run_folder(spark, 'raw')}/raw"
-    write_table(read_monthly_folder(spark, folder)[0], path, ["vehicle_type", "source_year", "source_month"])
-    return read_table(spark, path, RAW_SCHEMA)
+    return monthly.load_monthly_folder(spark, folder, f"{out or new_run_folder(spark, 'raw')}/raw")
 
 
 def load_monthly_folder_status(spark: SparkSession, folder: str, first: int = 2015, last: int = 2024) -> DataFrame:
     """Whether each expected monthly file of a folder can be loaded, and its rows."""
-    return read_monthly_folder(spark, folder, _window(first, last))[1]
+    return monthly.read_monthly_folder(spark, folder, _window(first, last))[1]
+
+
+def _received(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(_src(data_dir).received)
+
+
+def load_received_files(
+    spark: SparkSession, data_dir: str, first: int = 2015, last: int = 2024, out: str | None = None
+) -> DataFrame:
+    """Load the chosen years' received files into the raw table, and profile each fleet and file year."""
+    out, window = out or new_run_folder(spark, "received"), _window(first, last)
+    raw, status = received.load_received(spark, _received(spark, data_dir), f"{out}/raw", f"{out}/file_status", window)
+    return quality.profile_received(spark, raw, status, window)
+
+
+def status_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every received file that can't be read in full, and what is damaged."""
+    return received.damaged_files(_received(spark, data_dir))
+
+
+def unfit_values_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received files with passenger counts or distances that a lenient load turns into NULL."""
+    return received.unfit_values(_received(spark, data_dir))

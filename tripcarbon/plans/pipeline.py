@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripcarbon.operators.cleaning import clean, rules_for
 from tripcarbon.operators.enrichment import enrich
+from tripcarbon.operators.quality import lookup_stats, profile_raw_trips
 from tripcarbon.plans.jobs import run_audit
 from tripcarbon.plans.reports import emissions_report
 from tripcarbon.plans.scope import in_scope
 from tripcarbon.schema import FACT_SCHEMA, LOOKUP_SCHEMA, RAW_SCHEMA, STANDARD_SCHEMA, ReportWindow, TripSources
 from tripcarbon.sources.files import load_file_status
 from tripcarbon.sources.lookup import load_emission_lookup
-from tripcarbon.sources.monthly import read_monthly_folder
+from tripcarbon.sources.monthly import load_monthly_folder
 from tripcarbon.sources.tables import (
     completed_stages,
     mark_stage,
@@ -54,7 +55,7 @@ def run_pipeline(
     """
     manifest, settings = f"{out}/_stages", repr((sources, window))
     done = completed_stages(spark, manifest, settings)
-    paths = {name: f"{out}/{name}" for name in ("raw", "lookup", "clean", "audit", "fact", "report", "file_status", "absent_columns")}
+    paths = {name: f"{out}/{name}" for name in ("raw", "lookup", "clean", "audit", "fact", "report", "file_status", "absent_columns", "profile", "lookup_stats")}
 
     def stage(name: str, work) -> None:
         if name in done:
@@ -67,11 +68,13 @@ def run_pipeline(
 
     def load_raw() -> None:
         if sources.monthly:
-            raw, absent = read_monthly_folder(spark, sources.monthly)[0], {}
+            load_monthly_folder(spark, sources.monthly, paths["raw"])
+            absent = {}
         else:
-            raw, absent = raw_trips(spark, sources), absent_columns(fleet_sources(spark, sources))
-        write_table(raw, paths["raw"], ["vehicle_type", "source_year", "source_month"])
+            write_table(raw_trips(spark, sources), paths["raw"], ["vehicle_type", "source_year", "source_month"])
+            absent = absent_columns(fleet_sources(spark, sources))
         write_table(spark.createDataFrame(list(absent.items()), ABSENT_SCHEMA).coalesce(1), paths["absent_columns"])
+        write_table(profile_raw_trips(spark, read_table(spark, paths["raw"], RAW_SCHEMA), window).coalesce(1), paths["profile"])
         if sources.files:
             status = load_file_status(
                 spark, read_table(spark, paths["raw"], RAW_SCHEMA), spark.read.parquet(sources.files), window
@@ -80,6 +83,7 @@ def run_pipeline(
 
     def load_lookup() -> None:
         write_table(load_emission_lookup(spark, sources.lookup).coalesce(1), paths["lookup"])
+        write_table(lookup_stats(read_table(spark, paths["lookup"], LOOKUP_SCHEMA)).coalesce(1), paths["lookup_stats"])
 
     def clean_stage() -> None:
         std = standard_from_raw(read_table(spark, paths["raw"], RAW_SCHEMA))

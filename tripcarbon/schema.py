@@ -139,6 +139,8 @@ class TripSources:
     lookup: str
     files: str | None = None
     manifests: str | None = None
+    #: Monthly files as received: a table with the bytes of one file per row.
+    received: str | None = None
     #: A folder of monthly files of both fleets whose schemas drift; the staged run loads it instead of the tables.
     monthly: str | None = None
 
@@ -152,6 +154,7 @@ class TripSources:
             lookup=f"{base}/vehicle_emissions.parquet",
             files=f"{base}/trip_files.parquet",
             manifests=f"{base}/file_manifests.parquet",
+            received=f"{base}/received_files.parquet",
         )
 
     def trips(self) -> dict[str, str]:

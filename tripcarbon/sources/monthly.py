@@ -13,8 +13,9 @@ loader:
 4. leaves out damaged files with a warning and reports a status per month.
 
 Only a file that is not Parquet counts as damaged: any other error, such as
-storage that doesn't answer, stops the load. A footer check cannot find a
-damaged data page; such a file fails the read instead of being skipped.
+storage that doesn't answer, stops the load. A footer tells nothing about damaged
+data pages. If the load fails, executors decode the files one by one, and the
+load starts again without those that can't be read; undamaged folders pay nothing.
 """
 
 from __future__ import annotations
@@ -25,12 +26,16 @@ from collections import defaultdict
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripcarbon.schema import COLOURS, RAW_SCHEMA, ReportWindow
 from tripcarbon.sources.files import expected_files, rows_per_file
+from tripcarbon.sources.received import damaged_files
+from tripcarbon.sources.tables import read_table, write_table
 from tripcarbon.sources.trips import named_alike, to_raw, union_all
 
 log = logging.getLogger(__name__)
@@ -67,6 +72,18 @@ def readable_files(spark: SparkSession, files: list[str]) -> dict[str, T.StructT
     return readable
 
 
+def without_damaged_pages(spark: SparkSession, readable: dict[str, T.StructType]) -> dict[str, T.StructType]:
+    """The files whose data can be decoded in full; the others are left out with a warning."""
+    if not readable:
+        return readable
+    contents = spark.read.format("binaryFile").load(list(readable))
+    named = contents.select(F.lit(0).cast("bigint").alias("receipt_id"), F.col("path").alias("file_name"), "content")
+    damaged = {os.path.basename(r.file_name) for r in damaged_files(named).select("file_name").collect()}
+    for path in (left := [path for path in readable if os.path.basename(path) in damaged]):
+        log.warning("leaving out file %s: its data is damaged", path)
+    return {path: schema for path, schema in readable.items() if path not in left}
+
+
 def _colour(path: str) -> str:
     return os.path.basename(path).split("_tripdata_")[0]
 
@@ -107,6 +124,25 @@ def read_monthly_folder(spark: SparkSession, folder: str, window: ReportWindow =
     'loaded' (even without rows), 'unreadable' or 'missing'.
     """
     files = list_files(spark, folder)
-    readable = readable_files(spark, files)
+    readable = without_damaged_pages(spark, readable_files(spark, files))
     raw = _scan(spark, readable)
     return raw, _status(spark, files, readable, raw, window)
+
+
+def load_monthly_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Replace the raw table by the rows of every undamaged monthly file in ``folder``."""
+    readable = readable_files(spark, list_files(spark, folder))
+
+    def load() -> None:
+        # A task reads few monthly files, each of which has a folder of its own.
+        write_table(_scan(spark, readable), table, ["vehicle_type", "source_year", "source_month"], gather=False)
+
+    try:
+        load()
+    except (PySparkException, Py4JJavaError):
+        undamaged = without_damaged_pages(spark, readable)
+        if len(undamaged) == len(readable):
+            raise
+        readable = undamaged
+        load()
+    return read_table(spark, table, RAW_SCHEMA)

@@ -59,9 +59,12 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/tripcarbon/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet, partitioned by ``partition_by``; overwrite replaces the whole table."""
-    if partition_by:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite", gather: bool = True) -> None:
+    """Write ``df`` as Parquet, partitioned by ``partition_by``; overwrite replaces the whole table.
+
+    ``gather=False`` saves a shuffle where each task has the rows of few partitions already.
+    """
+    if partition_by and gather:
         # Gathers each partition's rows in few tasks and splits large ones, instead of a file per task and folder.
         df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode)
