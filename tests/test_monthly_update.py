@@ -10,6 +10,8 @@ from tripcarbon.compare import diff_rows
 from tripcarbon.operators.cleaning import clean_trips
 from tripcarbon.operators.enrichment import enrich
 from tripcarbon.plans import updates
+from tripcarbon.plans.reports import emissions_report
+from tripcarbon.plans.scope import in_scope
 from tripcarbon.schema import FACT_SCHEMA, ReportWindow, TripSources
 from tripcarbon.sources.lookup import load_emission_lookup
 from tripcarbon.sources.tables import read_table
@@ -72,10 +74,26 @@ def test_update_and_run_without_new_files(spark, state):
     src, out = state
     assert _changed(updates.monthly_update(spark, src, out, WINDOW)) == WANT
     _check_tables(spark, src, out)
+    scoped = in_scope(read_table(spark, f"{out}/fact", FACT_SCHEMA), WINDOW)
+    report = spark.read.parquet(f"{out}/report")
+    assert not diff_rows([tuple(r) for r in report.collect()], [tuple(r) for r in emissions_report(spark, scoped, WINDOW).collect()], rel=1e-9)
     again = _changed(updates.monthly_update(spark, src, out, WINDOW))
     assert again == {k: (*v[2:], *v[2:]) for k, v in WANT.items() if v[2]}
 
 
+def test_facts_of_other_years_are_not_read(spark, state, monkeypatch):
+    """Without the stored facts of 2023, a run that takes in a file of 2024 gives the same totals."""
+    src, out = state
+    monkeypatch.setattr(updates, "reload_files", lambda *args, load=updates.reload_files: [f for f in load(*args) if f.file_name.startswith("yellow")])
+    others = [p for p in spark.read.parquet(f"{out}/fact").inputFiles() if "source_year=2023" in p]
+    for path in others:
+        with open(path.removeprefix("file://"), "wb") as damaged:
+            damaged.write(b"made unreadable for the test")
+    assert others
+    changed = _changed(updates.monthly_update(spark, src, out, WINDOW))
+    assert changed == WANT | {("green_taxi", 2023, 5): (1, 3.5, 1, 3.5)}
+
+
 @pytest.mark.parametrize("stop_at", ["_rebuild", "_report", "save_checkpoint"])
 def test_stopped_run_starts_again(spark, state, monkeypatch, stop_at):
     src, out = state

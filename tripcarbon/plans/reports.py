@@ -30,31 +30,34 @@ from tripcarbon.schema import FACT_COLUMNS, FLEETS, ReportWindow
 from tripcarbon.sources.tables import materialize
 
 
-def largest_trip(scoped: DataFrame) -> DataFrame:
-    """Each fleet's scoped fact row with the most CO2.
+def largest_trip(scoped: DataFrame, *within: str) -> DataFrame:
+    """Each fleet's scoped fact row with the most CO2, one for each value of the columns ``within``.
 
     Ties: larger distance, then earlier dropoff (NULL last), then earlier
     pickup, then fewer passengers.
     """
-    w = Window.partitionBy("vehicle_type").orderBy(
+    w = Window.partitionBy("vehicle_type", *within).orderBy(
         F.col("trip_co2_kgs").desc(),
         F.col("trip_distance_mi").desc(),
         F.col("dropoff_ts").asc_nulls_last(),
         F.col("pickup_ts").asc_nulls_last(),
         F.col("passenger_count").asc_nulls_last(),
     )
-    return scoped.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(*FACT_COLUMNS)
+    return scoped.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(*dict.fromkeys((*FACT_COLUMNS, *within)))
 
 
-def rollup_and_largest(scoped: DataFrame) -> tuple[DataFrame, DataFrame]:
+def rollup_and_largest(scoped: DataFrame, *within: str) -> tuple[DataFrame, DataFrame]:
     """The hourly roll-up and each fleet's largest trip, computed in one job and checkpointed.
 
+    With ``within``, both are kept apart by these columns, and largest trips by
+    their year too, so that parts can be stored and merged for any report years.
+
     Both come from the same scoped rows; putting them in one plan lets Spark
     scan and deduplicate the trips once for both. The result is small: the
     roll-up rows plus one row per fleet.
     """
-    roll = hourly_rollup(scoped)
-    top = largest_trip(scoped)
+    roll = hourly_rollup(scoped, *within)
+    top = largest_trip(scoped, *within, "trip_year") if within else largest_trip(scoped)
     both = roll.select(F.struct(*roll.columns).alias("r"), F.lit(None).cast(top.schema).alias("t")).unionByName(
         top.select(F.lit(None).cast(roll.schema).alias("r"), F.struct(*top.columns).alias("t"))
     )
@@ -92,7 +95,11 @@ def emissions_report(spark: SparkSession, scoped: DataFrame, window: ReportWindo
     'Sun'/'Jan' label, co2 the bucket mean) and monthly_total (bucket is the
     'YYYY-Mon' period). A fleet without scoped rows has only monthly totals.
     """
-    rollup, largest = rollup_and_largest(scoped)
+    return report_rows(spark, *rollup_and_largest(scoped), window, fleets)
+
+
+def report_rows(spark: SparkSession, rollup: DataFrame, largest: DataFrame, window: ReportWindow, fleets=FLEETS) -> DataFrame:
+    """``emissions_report`` from its hourly roll-up and each fleet's largest trip."""
     parts = [
         largest.select(
             "vehicle_type",

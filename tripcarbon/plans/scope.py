@@ -21,6 +21,10 @@ from tripcarbon.functions.columns import year_start
 from tripcarbon.schema import FLEETS, ReportWindow
 
 
+#: What an hourly roll-up adds up.
+ROLLUP_SUMS = ("trips", "co2_kgs", "co2_exact", "miles", "mph_sum", "mph_n", "passengers_sum", "passengers_n")
+
+
 def in_scope(fact: DataFrame, window: ReportWindow = ReportWindow(), fleets: tuple[str, ...] = FLEETS) -> DataFrame:
     """Fact rows of the fleets with pickup in the report years and CO2 known."""
     p = F.col("pickup_ts")
@@ -50,8 +54,8 @@ def exact_mean(total: Column, count: Column) -> Column:
     return (total.cast("decimal(28,10)") / count.cast("decimal(12,0)")).cast("double")
 
 
-def hourly_rollup(scoped: DataFrame) -> DataFrame:
-    """Sums and counts by (vehicle_type, trip_date, hour_of_day) of scoped fact rows.
+def hourly_rollup(scoped: DataFrame, *within: str) -> DataFrame:
+    """Sums and counts by (vehicle_type, trip_date, hour_of_day) of scoped fact rows, kept apart by the columns ``within``.
 
     Carries everything the calendar reports need: trips, CO2, miles, the
     non-NULL speeds and passenger counts. Means are taken later as sum over
@@ -59,6 +63,7 @@ def hourly_rollup(scoped: DataFrame) -> DataFrame:
     """
     return scoped.groupBy(
         "vehicle_type",
+        *within,
         F.to_date("pickup_ts").alias("trip_date"),
         F.col("hour_of_day").cast("bigint").alias("hour_of_day"),
     ).agg(
@@ -71,3 +76,9 @@ def hourly_rollup(scoped: DataFrame) -> DataFrame:
         F.sum("passenger_count").cast("double").alias("passengers_sum"),
         F.count("passenger_count").alias("passengers_n"),
     )
+
+
+def merged_rollup(parts: DataFrame) -> DataFrame:
+    """One hourly roll-up from those of several parts of the facts: sums and counts add up."""
+    keys = ["vehicle_type", "trip_date", "hour_of_day"]
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ROLLUP_SUMS])

@@ -1,11 +1,13 @@
 """The monthly production run: new files in, all tables and reports up to date, and what changed.
 
-One folder holds the state between runs: the raw, clean and fact tables, the
-emissions report, the monthly totals of each checkpoint, and the checkpoint,
-the latest publication taken in. Trips are deduplicated within fleet and file
+One folder holds the state between runs: the raw, clean and fact tables, partial
+aggregates of the facts, the emissions report, the monthly totals of each
+checkpoint, and the checkpoint, the latest publication taken in. Trips are deduplicated within fleet and file
 year, so a new file can only change the clean and fact rows of its own file
 year. Both tables are partitioned by fleet and file year, and only the years of
-new files are rebuilt.
+new files are rebuilt. So are the partial aggregates, hourly sums and largest
+trips of each fleet and file year: a run reads the facts of the new files' years only and merges
+the stored aggregates of all others into the report.
 
 The checkpoint is saved last. A run that stopped earlier starts again from the
 old one, replaces the same partitions by the same rows, and still finds the
@@ -18,21 +20,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripcarbon.functions.columns import ntz_literal, source_year_of
 from tripcarbon.operators.cleaning import clean, rules_for
 from tripcarbon.operators.enrichment import enrich
-from tripcarbon.plans.reports import emissions_report
-from tripcarbon.plans.scope import in_scope
+from tripcarbon.plans.reports import largest_trip, report_rows, rollup_and_largest
+from tripcarbon.plans.scope import any_year, merged_rollup
 from tripcarbon.plans.series import calendar_spine
 from tripcarbon.schema import FACT_SCHEMA, FLEETS, RAW_SCHEMA, STANDARD_SCHEMA, ReportWindow, TripSources
 from tripcarbon.sources.incremental import last_checkpoint, reload_files, save_checkpoint, write_raw_snapshot
 from tripcarbon.sources.lookup import load_emission_lookup
-from tripcarbon.sources.tables import read_table, replace_partitions, write_table
+from tripcarbon.sources.tables import materialize, read_table, replace_partitions, write_table
 from tripcarbon.sources.trips import absent_columns, fleet_sources, standard_from_raw
 
 PARTITIONS = ("vehicle_type", "source_year")
 MONTH = ["vehicle_type", "trip_year", "month_of_year"]
+YEARLY_FACTS = T.StructType([*FACT_SCHEMA, T.StructField("source_year", T.IntegerType())])
 
 
 def _totals_path(out: str, through: datetime) -> str:
@@ -40,7 +44,7 @@ def _totals_path(out: str, through: datetime) -> str:
 
 
 def _rebuild(spark: SparkSession, sources: TripSources, out: str, years: list[int] | None) -> None:
-    """Clean and fact rows of the given file years, or of all, from the stored raw table."""
+    """Clean rows, fact rows and partial aggregates of the given file years, or of all, from the stored raw table."""
     keys = [(fleet, year) for fleet in FLEETS for year in years or ()]
 
     def put(rows: DataFrame, path: str) -> None:
@@ -54,13 +58,20 @@ def _rebuild(spark: SparkSession, sources: TripSources, out: str, years: list[in
     put(clean(standard_from_raw(stored("raw", RAW_SCHEMA)), rules), f"{out}/clean")
     lookup = load_emission_lookup(spark, sources.lookup)
     put(enrich(stored("clean", STANDARD_SCHEMA), lookup, "source_year"), f"{out}/fact")
+    hourly, largest = rollup_and_largest(any_year(stored("fact", YEARLY_FACTS)), "source_year")
+    put(hourly, f"{out}/hourly")
+    put(largest, f"{out}/largest")
 
 
 def _report(spark: SparkSession, out: str, through: datetime, window: ReportWindow) -> None:
-    """The emissions report and the monthly totals of the stored facts."""
-    scoped = in_scope(read_table(spark, f"{out}/fact", FACT_SCHEMA), window)
-    write_table(emissions_report(spark, scoped, window).coalesce(1), f"{out}/report")
-    totals = scoped.groupBy(*MONTH).agg(F.count("*").alias("trips"), F.sum("trip_co2_kgs").alias("co2_kgs"))
+    """The emissions report and the monthly totals, merged from the stored partial aggregates."""
+    day = F.col("trip_date")
+    rollup = merged_rollup(spark.read.parquet(f"{out}/hourly").where(F.year(day).between(window.first, window.last)))
+    largest = largest_trip(read_table(spark, f"{out}/largest", FACT_SCHEMA).where(F.col("trip_year").between(window.first, window.last)))
+    rollup = materialize(rollup)
+    write_table(report_rows(spark, rollup, largest, window).coalesce(1), f"{out}/report")
+    month = [F.year(day).cast("bigint").alias("trip_year"), F.month(day).cast("bigint").alias("month_of_year")]
+    totals = rollup.groupBy("vehicle_type", *month).agg(F.sum("trips").alias("trips"), F.sum("co2_kgs").alias("co2_kgs"))
     write_table(totals.coalesce(1), _totals_path(out, through))
 
 
@@ -69,7 +80,7 @@ def first_load(
 ) -> None:
     """Build all tables under ``out`` from ``raw``, the rows of every file published up to ``through``.
 
-    Needed once before the monthly runs, and again when the factor lookup or the report years change.
+    Needed once before the monthly runs, and again when the factor lookup changes.
     """
     write_raw_snapshot(raw, f"{out}/raw")
     _rebuild(spark, sources, out, None)
