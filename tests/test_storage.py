@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tables import FILES_SCHEMA, GREEN_SCHEMA, YELLOW_SCHEMA, green_row, ts, write, write_inputs, yellow_row
@@ -57,6 +58,24 @@ def test_stream_clean_restart_matches_batch(spark, scratch_dir):
     assert not diff_rows(rows(again), rows(batch))
 
 
+@pytest.mark.parametrize("job", ["stream_clean_trips", "stream_enrich_trips", "stream_monthly_co2", "stream_raw_trips", "stream_file_status"])
+def test_streams_resume_and_survive_a_repeated_batch(spark, scratch_dir, job):
+    """A stream that starts anew over the same table sees every batch again; only the raw table's own log can't know that."""
+    publications = [(1, "yellow_tripdata_2024-01.parquet", "yellow", 2024, 1, ts("2024-02-10"), 1)]
+    write_inputs(scratch_dir, [], files=_files(publications))
+    write(f"{scratch_dir}/yellow", "yellow_tripdata_2024-01", _month("yellow", 1, 6, repeat=2), YELLOW_SCHEMA)
+    write(f"{scratch_dir}/green", "green_tripdata_2024-01", _month("green", 1, 3), GREEN_SCHEMA)
+    src, run, table = _stream_sources(scratch_dir), getattr(streams, job), f"{scratch_dir}/out/table"
+    first = rows(run(spark, src, table, f"{scratch_dir}/out/_ck"))
+    assert not diff_rows(rows(run(spark, src, table, f"{scratch_dir}/out/_ck")), first)
+    if job != "stream_raw_trips":
+        assert not diff_rows(rows(run(spark, src, table, f"{scratch_dir}/out/_again")), first)
+    write(f"{scratch_dir}/yellow", "yellow_tripdata_2024-02", _month("yellow", 2, 4) + _month("yellow", 1, 6)[:1], YELLOW_SCHEMA)
+    resumed = rows(run(spark, src, table, f"{scratch_dir}/out/_ck"))
+    fresh = rows(run(spark, src, f"{scratch_dir}/fresh/table", f"{scratch_dir}/fresh/_ck"))
+    assert not diff_rows(resumed, fresh) and diff_rows(resumed, first)
+
+
 def test_stream_monthly_updates_late_rows(spark, scratch_dir):
     write_inputs(scratch_dir, [])
     write(f"{scratch_dir}/yellow", "yellow_tripdata_2024-03", _month("yellow", 3, 12), YELLOW_SCHEMA)

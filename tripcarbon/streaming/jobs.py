@@ -1,33 +1,34 @@
 """Structured Streaming versions of the load, clean, enrich and monthly-total jobs.
 
 Trip files are read as file streams, so a new monthly file is picked up by
-the next micro-batch. Every query is checkpointed: its sink is either the
-Parquet file sink, which commits each batch exactly once through its own
-log, or a small aggregate rewritten whole by ``foreachBatch``; a restart
-resumes from the checkpoint without losing or repeating rows.
-
-No watermark is set: a trip is never dropped for arriving late, and a late
-trip updates its own pickup month. Deduplication therefore keeps every
-distinct trip key in state. The keys are hash-partitioned over the shuffle
-partitions; at large volumes the RocksDB state store provider keeps that
-state on local disk instead of the JVM heap
-(``spark.sql.streaming.stateStore.providerClass``).
+the next micro-batch. Every query is checkpointed, and its sink is one that a
+repeated batch doesn't change: the Parquet file sink with its own log, a small
+aggregate rewritten whole, or a table that takes only rows it doesn't hold yet.
+
+Clean and fact rows go the last way. No watermark is set, as a trip is never dropped for
+arriving late, so deduplication would have to keep every trip key in state for
+ever. Instead the stored table says which trips are known: each batch is
+compared with the partitions of its own fleets and file years, and no state is kept.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import reduce
+from operator import and_, or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripcarbon.operators.cleaning import apply_rules, rules_for
-from tripcarbon.operators.enrichment import add_features, co2_factors
+from tripcarbon.operators.enrichment import enrich
 from tripcarbon.plans.scope import in_scope
 from tripcarbon.schema import (
-    DEDUP_KEY,
     FACT_SCHEMA,
+    PARTITION_KEY,
     RAW_SCHEMA,
     STANDARD_SCHEMA,
     TRIP_FILES_SCHEMA,
@@ -36,7 +37,7 @@ from tripcarbon.schema import (
 )
 from tripcarbon.sources.files import expected_files, file_status
 from tripcarbon.sources.lookup import load_emission_lookup
-from tripcarbon.sources.tables import read_table
+from tripcarbon.sources.tables import overwrite_partitions, read_table, write_table
 from tripcarbon.sources.trips import absent_columns, conform, named_alike, standardize, to_raw, union_all
 
 
@@ -67,23 +68,42 @@ def raw_trip_stream(spark: SparkSession, sources: TripSources) -> DataFrame:
     return union_all(to_raw(df, fleet) for fleet, df in _fleet_streams(spark, sources).items())
 
 
-def clean_trip_stream(spark: SparkSession, sources: TripSources) -> DataFrame:
-    """Streamed trips standardized, kept by the rules and deduplicated across the whole stream.
+def valid_trip_stream(spark: SparkSession, sources: TripSources) -> DataFrame:
+    """Streamed trips standardized and kept by the rules, repeats included.
 
     The rules read only deduplication-key columns, so filtering first gives
-    the same rows as a batch clean while keeping rejected keys out of state.
+    the same rows as a batch clean.
     """
     fleets = _fleet_streams(spark, sources)
     std = union_all(conform(standardize(df, fleet)) for fleet, df in fleets.items())
-    return apply_rules(std, rules_for(absent_columns(fleets))).dropDuplicates(list(DEDUP_KEY))
+    return apply_rules(std, rules_for(absent_columns(fleets)))
 
 
-def fact_stream(spark: SparkSession, sources: TripSources) -> DataFrame:
-    """Streamed clean trips joined to the static lookup and enriched into fact rows."""
-    factors = co2_factors(load_emission_lookup(spark, sources.lookup))
-    joined = clean_trip_stream(spark, sources).join(factors, "vehicle_type", "left")
-    joined = joined.withColumn("trip_co2_kgs", F.col("trip_distance_mi") * F.col("co2_kg_per_mile"))
-    return add_features(joined).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
+def new_trips(trips: DataFrame, table: str) -> DataFrame:
+    """The distinct trips that ``table`` doesn't hold; NULLs compare equal.
+
+    Only the partitions of the trips' fleets and file years are read; those are few, whatever the volume.
+    """
+    spark = trips.sparkSession
+    try:
+        stored = read_table(spark, table, STANDARD_SCHEMA)
+    except AnalysisException:
+        return trips.distinct()
+    touched = [reduce(and_, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(PARTITION_KEY, key)]) for key in trips.select(*PARTITION_KEY).distinct().collect()]
+    return trips.subtract(stored.where(reduce(or_, touched, F.lit(False))))
+
+
+def _each_batch(df: DataFrame, checkpoint: str, work: Callable[[DataFrame], None]) -> None:
+    """Run ``work`` on each micro-batch, which is read from its files once."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            work(kept)
+        finally:
+            kept.unpersist()
+
+    df.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def _append_to_table(df: DataFrame, table: str, checkpoint: str, partition_by: list[str]) -> None:
@@ -122,38 +142,51 @@ def stream_raw_trips(spark: SparkSession, sources: TripSources, table: str, chec
 
 
 def stream_clean_trips(spark: SparkSession, sources: TripSources, table: str, checkpoint: str) -> DataFrame:
-    """Append streamed clean trips to the clean table; equals a batch clean once all rows arrived."""
-    _append_to_table(clean_trip_stream(spark, sources), table, checkpoint, ["vehicle_type", "source_year"])
-    return read_table(spark, table, STANDARD_SCHEMA)
+    """Add streamed clean trips to the clean table; equals a batch clean once all rows arrived."""
+    _each_batch(valid_trip_stream(spark, sources), checkpoint, lambda trips: write_table(new_trips(trips, table), table, PARTITION_KEY, "append"))
+    return _read_back(spark, table, STANDARD_SCHEMA)
 
 
-def stream_enrich_trips(spark: SparkSession, sources: TripSources, table: str, checkpoint: str) -> DataFrame:
-    """Append streamed fact rows to the fact table, partitioned by fleet and trip year."""
-    _append_to_table(fact_stream(spark, sources), table, checkpoint, ["vehicle_type", "trip_year"])
-    return read_table(spark, table, FACT_SCHEMA)
+def _read_back(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The table, or no rows while it has not been written."""
+    try:
+        return read_table(spark, table, schema)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
-def monthly_co2_stream(spark: SparkSession, sources: TripSources, window: ReportWindow) -> DataFrame:
-    """Running trips and CO2 per fleet and pickup month of streamed, scoped fact rows."""
-    return (
-        in_scope(fact_stream(spark, sources), window)
-        .groupBy("vehicle_type", "trip_year", "month_of_year")
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum("trip_co2_kgs").alias("total_co2_kgs"))
-    )
+def _add_facts(spark: SparkSession, sources: TripSources, trips: DataFrame, table: str) -> None:
+    """Add the fact rows of trips that the fact table doesn't hold, by fleet, file year and trip year."""
+    facts = enrich(new_trips(trips, table), load_emission_lookup(spark, sources.lookup), "source_year")
+    write_table(facts, table, [*PARTITION_KEY, "trip_year"], "append")
+
+
+def stream_enrich_trips(spark: SparkSession, sources: TripSources, table: str, checkpoint: str) -> DataFrame:
+    """Add streamed fact rows to the fact table."""
+    _each_batch(valid_trip_stream(spark, sources), checkpoint, lambda trips: _add_facts(spark, sources, trips, table))
+    return _read_back(spark, table, FACT_SCHEMA)
 
 
 def stream_monthly_co2(
     spark: SparkSession, sources: TripSources, table: str, checkpoint: str, window: ReportWindow = ReportWindow()
 ) -> DataFrame:
-    """Keep monthly CO2 per fleet current as trips stream in; late trips update their month."""
-    _rewrite_each_batch(monthly_co2_stream(spark, sources, window), table, checkpoint)
-    return spark.read.parquet(table).select(
-        "vehicle_type",
-        F.col("trip_year").cast("bigint"),
-        F.col("month_of_year").cast("bigint"),
-        F.col("trips").cast("bigint"),
-        "total_co2_kgs",
-    )
+    """Keep monthly CO2 per fleet current as trips stream in; late trips update their month.
+
+    Facts are kept in a table beside ``table``. Each batch adds up the trip
+    years it touches anew, so a batch that was cut off and is repeated still ends in the right totals.
+    """
+    facts, totals = f"{table}-facts", "vehicle_type string, month_of_year bigint, trips bigint, total_co2_kgs double, trip_year bigint"
+
+    def update(trips: DataFrame) -> None:
+        _add_facts(spark, sources, trips, facts)
+        years = [r.year for r in trips.select(F.year("pickup_ts").alias("year")).distinct().collect() if r.year in window.years]
+        scoped = in_scope(_read_back(spark, facts, FACT_SCHEMA), window).where(F.col("trip_year").isin(years))
+        sums = F.count(F.lit(1)).alias("trips"), F.sum("trip_co2_kgs").alias("total_co2_kgs")
+        overwrite_partitions(scoped.groupBy("vehicle_type", "trip_year", "month_of_year").agg(*sums), table, ["trip_year"])
+
+    _each_batch(valid_trip_stream(spark, sources), checkpoint, update)
+    stored = _read_back(spark, table, T.StructType.fromDDL(totals))
+    return stored.select("vehicle_type", "trip_year", "month_of_year", "trips", "total_co2_kgs")
 
 
 def file_counter_stream(spark: SparkSession, sources: TripSources) -> DataFrame:
