@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcarbon.llm.hashing import Words, mix, pieces
-from tripcarbon.llm.text import mark_known, schema_of, store
+from tripcarbon.llm.text import free_shuffles, mark_known, schema_of, store
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -289,6 +289,7 @@ def _classes(docs: DataFrame, count_links: bool) -> tuple[DataFrame, DataFrame]:
     buckets = buckets.select(F.col("row").alias("node"), F.explode("bands").alias("bucket"))
     firsts = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = store(buckets.join(firsts, "bucket"), "buckets")
+    free_shuffles(docs.sparkSession)
     pairs = buckets.where("first != node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = _links(pairs, sketches, "first")
     between = _links_between_classes(buckets, components(links), sketches)
@@ -320,6 +321,7 @@ def similar_classes(docs: DataFrame) -> DataFrame:
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of similar texts, with its columns unchanged."""
     sketches, members = _classes(docs, count_links=False)
+    free_shuffles(spark)
     dropped = members.where("row != class").select("row")
     marked = mark_known(sketches.select("doc", "row"), "row", dropped)
     unsure = marked.where("known").join(dropped, "row", "left_anti")

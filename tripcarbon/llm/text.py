@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +38,16 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are stored.
+
+    It does so once the driver has dropped all references to a step, which a
+    driver with memory to spare may put off for half an hour, while disks fill up.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def schema_of(df: DataFrame, carried: str, added: str) -> T.StructType:
     """The schema of column ``carried`` of ``df``, followed by the ``added`` columns."""
     return T.StructType([df.schema[carried], *T.StructType.fromDDL(added)])
