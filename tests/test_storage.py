@@ -116,12 +116,14 @@ def test_refresh_one_partition(spark, small_dir, scratch_dir):
     fact = enrich(clean_trips(spark, src), load_emission_lookup(spark, src.lookup))
     path = f"{scratch_dir}/fact"
     jobs.write_fact(spark, src, path)
-    years = sorted(os.listdir(f"{path}/vehicle_type=green_taxi"))
-    stamp = {y: os.listdir(f"{path}/vehicle_type=green_taxi/{y}") for y in years}
-    out = refresh_fact_partition(spark, path, fact, "yellow_taxi", 2019)
-    assert not diff_rows(rows(out), rows(fact))
-    assert {y: os.listdir(f"{path}/vehicle_type=green_taxi/{y}") for y in years} == stamp
-    assert not diff_rows(rows(refresh_fact_partition(spark, path, fact, "yellow_taxi", 2019)), rows(fact))
+    changed = fact.withColumn("trip_co2_kgs", F.when(F.col("trip_year").isin(2018, 2019), F.col("trip_co2_kgs") * 2).otherwise(F.col("trip_co2_kgs")))
+    refreshed = (F.col("vehicle_type") == "yellow_taxi") & (F.col("trip_year") == 2019)
+    want = rows(fact.where(~refreshed).union(changed.where(refreshed)))
+    assert diff_rows(rows(fact), want)
+    for _ in range(2):
+        assert not diff_rows(rows(refresh_fact_partition(spark, path, changed, "yellow_taxi", 2019)), want)
+    emptied = refresh_fact_partition(spark, path, fact.where("trip_year != 2019"), "yellow_taxi", 2019)
+    assert not diff_rows(rows(emptied), rows(fact.where(~refreshed)))
 
 
 def test_csv_round_trip(spark, small_dir, scratch_dir):

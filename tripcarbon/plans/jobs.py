@@ -24,7 +24,9 @@ from tripcarbon.plans import buckets, reports, series
 from tripcarbon.plans.scope import any_year, hourly_rollup, in_scope
 from tripcarbon.plans.zones import zone_hour_co2 as zone_hours
 from tripcarbon.plans.zones import zone_pair_co2 as zone_pairs
+from tripcarbon.plans.peaks import peak_trips
 from tripcarbon.plans.zones import zone_totals, top_zones, zone_trips
+from tripcarbon.plans.zones import unmeasured_trip_co2 as unmeasured_trips
 from tripcarbon.schema import (
     CHECK_SCHEMA,
     FACT_SCHEMA,
@@ -530,3 +532,16 @@ def status_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 def unfit_values_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received files with passenger counts or distances that a lenient load turns into NULL."""
     return received.unfit_values(_received(spark, data_dir))
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at once per fleet and day; a trip that came in files of two years counts once."""
+    src = _src(data_dir)
+    trips = standardized_trips(spark, src).drop("source_year")
+    return peak_trips(cleaning.clean(trips, cleaning.source_rules(spark, src)))
+
+
+def unmeasured_trip_co2(spark: SparkSession, data_dir: str, first: int = 2015, last: int = 2024) -> DataFrame:
+    """Estimated CO2 that the yearly reports miss because trips have no usable distance."""
+    src = _src(data_dir)
+    return unmeasured_trips(spark, src, _lookup(spark, src), _window(first, last))

@@ -275,3 +275,37 @@ SELECT vehicle_type, hour_start, count(*) AS trips,
        sum(trip_co2_kgs * date_diff('microsecond', greatest(s, hour_start), least(e, hour_start + INTERVAL 1 HOUR))
            / date_diff('microsecond', s, e)) AS co2_kgs
 FROM hours GROUP BY ALL"""
+
+PEAK_TRIPS_UNDER_WAY_SQL = f"""WITH {CLEANED},
+trips AS (SELECT DISTINCT * EXCLUDE (source_year) FROM clean WHERE pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL),
+days AS (
+  SELECT vehicle_type, CAST(d AS DATE) AS trip_date, greatest(pickup_ts, d) AS s, least(dropoff_ts, d + INTERVAL 1 DAY) AS e
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', pickup_ts), dropoff_ts, INTERVAL 1 DAY)) AS d FROM trips)
+),
+pieces AS (SELECT * FROM days WHERE s < e),
+moments AS (
+  SELECT m.vehicle_type, m.trip_date, m.s AS moment, count(*) AS n
+  FROM (SELECT DISTINCT vehicle_type, trip_date, s FROM pieces) m
+  JOIN pieces p ON p.vehicle_type = m.vehicle_type AND p.trip_date = m.trip_date AND p.s <= m.s AND m.s < p.e
+  GROUP BY ALL
+)
+SELECT vehicle_type, trip_date, max(n) AS peak_trips, arg_min(moment, (-n, moment)) AS peak_at FROM moments GROUP BY ALL"""
+
+UNMEASURED_TRIP_CO2_SQL = f"""WITH {_ZONES},
+unmeasured AS (
+  SELECT *, CAST(year(pickup_ts) AS BIGINT) AS trip_year FROM zdedup
+  WHERE passenger_count > 0 AND (trip_distance_mi IS NULL OR isnan(trip_distance_mi) OR trip_distance_mi <= 0 OR trip_distance_mi > 100)
+    AND (date_diff('second', pickup_ts, dropoff_ts) IS NULL OR date_diff('second', pickup_ts, dropoff_ts) BETWEEN 1 AND 86400)
+    AND pickup_ts >= TIMESTAMP '2015-01-01 00:00:00' AND pickup_ts < TIMESTAMP '2025-01-01 00:00:00'
+),
+pairs AS (SELECT vehicle_type, pu_location_id, do_location_id, median(trip_distance_mi) AS miles FROM zclean GROUP BY ALL),
+fleets AS (SELECT vehicle_type, median(trip_distance_mi) AS miles FROM zclean GROUP BY ALL),
+yearly AS (
+  SELECT u.vehicle_type, trip_year, count(*) AS trips, sum(coalesce(p.miles, f.miles)) AS miles
+  FROM unmeasured u LEFT JOIN pairs p USING (vehicle_type, pu_location_id, do_location_id) LEFT JOIN fleets f ON f.vehicle_type = u.vehicle_type
+  GROUP BY ALL
+)
+SELECT vehicle_type, trip_year, trips, miles AS estimated_miles,
+       miles * (SELECT sum(co2_grams_per_mile) FROM (SELECT DISTINCT * FROM vehicle_emissions) l WHERE l.vehicle_type = y.vehicle_type) / 1000.0
+         AS estimated_co2_kgs
+FROM yearly y"""

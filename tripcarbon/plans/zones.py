@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcarbon.functions.columns import year_start
-from tripcarbon.operators.cleaning import clean, source_rules
+from tripcarbon.operators.cleaning import DISTANCE_MAX, DISTANCE_MIN, apply_rules, clean, dedup, source_rules
 from tripcarbon.operators.enrichment import join_emission_factors
 from tripcarbon.plans.scope import exact_sum
-from tripcarbon.schema import FLEETS, ReportWindow, TripSources
+from tripcarbon.schema import FLEETS, MAX_TRIP_MILES, ReportWindow, TripSources
+from tripcarbon.sources.tables import materialize
 from tripcarbon.sources.trips import standardized_trips
 
 ZONE_COLUMNS = {"pu_location_id": "int", "do_location_id": "int"}
@@ -75,3 +76,30 @@ def zone_hour_co2(zones: DataFrame) -> DataFrame:
 
 
 __all__ = ["top_zones", "zone_hour_co2", "zone_pair_co2", "zone_totals", "zone_trips"]
+
+
+def unmeasured_trip_co2(spark: SparkSession, sources: TripSources, lookup: DataFrame, window: ReportWindow) -> DataFrame:
+    """CO2 of trips that cleaning drops for their distance alone, estimated per fleet and year.
+
+    Such a trip is taken to be as long as the median clean trip of its fleet
+    between the same zones or, without any, of its fleet. Both kinds of trips
+    are counted by zone pair first, so only counts meet in the join.
+    """
+    trips = dedup(standardized_trips(spark, sources, ZONE_COLUMNS))
+    rules = source_rules(spark, sources)
+    pair, miles, p = ["vehicle_type", *ZONE_COLUMNS], F.col("trip_distance_mi"), F.col("pickup_ts")
+    measured = apply_rules(trips, rules).groupBy(*pair, "trip_distance_mi").agg(F.count("*").alias("n"))
+    measured = materialize(measured)
+    median = F.percentile("trip_distance_mi", 0.5, F.col("n"))
+
+    unusable = miles.isNull() | F.isnan(miles) | (miles <= 0) | (miles > MAX_TRIP_MILES)
+    others = [r for r in rules if r not in (DISTANCE_MIN, DISTANCE_MAX)]
+    dropped = apply_rules(trips.where(unusable), others).where((p >= year_start(window.first)) & (p < year_start(window.last + 1)))
+    dropped = dropped.groupBy(*pair, F.year(p).cast("bigint").alias("trip_year")).agg(F.count("*").alias("trips"))
+    known = dropped.join(measured.groupBy(*pair).agg(median.alias("pair_miles")), pair, "left")
+    known = known.join(measured.groupBy("vehicle_type").agg(median.alias("fleet_miles")), "vehicle_type", "left")
+    estimate = F.sum(F.col("trips") * F.coalesce("pair_miles", "fleet_miles")).alias("estimated_miles")
+    yearly = known.groupBy("vehicle_type", "trip_year").agg(F.sum("trips").alias("trips"), estimate)
+    grams = lookup.groupBy("vehicle_type").agg(F.sum("co2_grams_per_mile").alias("grams"))
+    co2 = (F.col("estimated_miles") * F.col("grams") / 1000.0).alias("estimated_co2_kgs")
+    return yearly.join(grams, "vehicle_type", "left").select("vehicle_type", "trip_year", "trips", "estimated_miles", co2)

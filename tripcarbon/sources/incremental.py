@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tripcarbon.functions.columns import ntz_literal, year_start
 from tripcarbon.schema import FACT_SCHEMA, RAW_SCHEMA, TripSources
 from tripcarbon.sources.files import files_to_reload
-from tripcarbon.sources.tables import overwrite_partitions, read_table, write_table
+from tripcarbon.sources.tables import overwrite_partitions, read_table, replace_partitions, write_table
 from tripcarbon.sources.trips import raw_trips
 
 log = logging.getLogger(__name__)
@@ -116,17 +116,7 @@ def refresh_fact_partition(
     """
     in_year = (F.col("pickup_ts") >= year_start(year)) & (F.col("pickup_ts") < year_start(year + 1))  # reaches the trip scan
     part = fact_rows.filter((F.col("vehicle_type") == fleet) & (F.col("trip_year") == year) & in_year)
-    has_rows = part.limit(1).count() > 0
-    if has_rows:
-        overwrite_partitions(part, fact_table, ["vehicle_type", "trip_year"])
-    else:
-        data_cols = [f for f in FACT_SCHEMA.fields if f.name not in ("vehicle_type", "trip_year")]
-        path = f"{fact_table}/vehicle_type={fleet}/trip_year={year}"
-        try:
-            spark.read.parquet(path).schema
-            spark.createDataFrame([], T.StructType(data_cols)).write.mode("overwrite").parquet(path)
-        except AnalysisException:
-            pass
+    replace_partitions(part, fact_table, ["vehicle_type", "trip_year"], [(fleet, year)])
     return read_table(spark, fact_table, FACT_SCHEMA)
 
 
