@@ -37,7 +37,7 @@ def test_passages_match_plain_search(spark):
         None, "", "!!", "solo", "Solo-solo étude 42", ITEM, "x " + ITEM.upper() + " y " + ITEM, ITEM[:40], "a " * 30,
         "quick brown fox jumps over the lazy dog while nine", "brown fox jumps over the lazy dog while nine",
         "w " * 20000 + ITEM, "the lazy dog " * 50,
-    ]
+    ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     found = decontamination.find_passages(
         docs.select("text", F.struct("*").alias("doc")), spark.createDataFrame(items, "item_id int, text string")

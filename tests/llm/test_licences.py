@@ -50,7 +50,7 @@ def test_empty_table_and_clashing_names(spark):
     schema = "doc_id long, text string, notices string, n_words string"
     assert licences.scan(spark.createDataFrame([], schema)).count() == 0
     assert licences.scan(spark.createDataFrame([(1, "mit license", "a", "b")], schema).union(
-        spark.createDataFrame([(1, "mit license", "a", "b")], schema))).where("n_words = 2").count() == 2
+        spark.createDataFrame([(1, "mit license", "a", "b")], schema))).where("n_words = 2").count() == 2
 
 
 def test_every_document_has_a_row(spark, odd_dir):

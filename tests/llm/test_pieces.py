@@ -12,7 +12,7 @@ from sentencepiece import sentencepiece_model_pb2
 from tripcarbon.llm import pieces
 
 TEXTS = ["", " ", "a", "Hello world", "  two  blanks ", "naïve café 😀 𝒳", "\n\n\ttabs\nlines", "x" * 300, " " * 77, "ab" * 5000,
-         "0123456789 3.14159", "the the the", "Ω漢字かな", "end "]
+         "0123456789 3.14159", "the the the", "Ω漢字かな", "end "]
 
 
 @pytest.fixture(scope="module")

@@ -32,7 +32,7 @@ def key(row: tuple) -> str:
 
 
 def test_pages_come_back(spark, scratch_dir):
-    pages = [(1, "http://a", "<p>é</p>"), (2, None, None), (3, "u", ""), (4, "b c\r\nx", "<p>é</p>"), (None, "n", "<p>é</p>"), (5, "u", "\r\n\r\nWARC/1.1\r\n\r\n"), (6, "u", "long " * 300_000)]
+    pages = [(1, "http://a", "<p>é</p>"), (2, None, None), (3, "u", ""), (4, "b c\r\nx", "<p>é</p>"), (None, "n", "<p>é</p>"), (5, "u", "\r\n\r\nWARC/1.1\r\n\r\n"), (6, "u", "long " * 300_000)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
     index = warc.normalise(warc.write_archives(df, f"{scratch_dir}/a"), f"{scratch_dir}/b")
     records = warc.read_records(index, f"{scratch_dir}/b").collect()

@@ -131,7 +131,7 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     prefix = store(
         shingles.join(counts, "shingle", "left").groupBy("window", "size").agg(F.min(rarity).alias("rarest"))
         .select("window", "size", "rarest.offset", "rarest.shingle"), "item-prefixes",
-    )
+    )
     found = store(candidates(docs, bit_table(prefix), sizes).withColumn("row", F.monotonically_increasing_id()), "passages")
 
     start = F.col("at") - F.col("offset")

@@ -38,7 +38,7 @@ NOTICES = [
     ("mozilla public license", "subject to the terms of the mozilla public license", "mpl"),
     ("permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software", "mit-text"),
     ("redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted", "bsd-text"),
-]
+]
 #: Rare words of a notice that are looked for around its key phrase.
 RARE_WORDS = 6
 

@@ -32,7 +32,7 @@ from tripcarbon.llm.text import mark_known, schema_of, store
 TITLES = {
     "Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Frau": "f", "Señor": "m", "Señora": "f",
     "Monsieur": "m", "Madame": "f", "Господин": "m", "Госпожа": "f",
-}
+}
 #: What surrogate names are built from, per script: consonants, vowels, and endings by gender.
 SYLLABLES = {
     "latin": ("bdfgklmnprstv", "aeiou", {"m": ["n", "r", "s"], "f": ["a", "ia", "ina"]}),
@@ -55,7 +55,7 @@ PATTERNS = {
     "key": r"(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)|(?<!\w)gh[pousr]_[A-Za-z0-9]{36}(?!\w)",
     "secret": r"(?i:(?<![^\W_])(?:password|passwd|token|secret|api_key)\s?[=:]\s?\"?)(?P<value>[^\s\"]{8,})",
     "person": rf"(?<!\w)(?P<title>{'|'.join(TITLES)})\.? (?P<name>[^\W\d_a-z][^\W\d_]+(?: [^\W\d_a-z][^\W\d_]+)?)",
-}
+}
 #: One sign over and over, as in "password: ********", and what may close the sentence.
 _MASKED = re.compile(r"([\W_])\1+[.,;:!?)\]}>']*")
 #: Numbers of sections and versions, such as 1.2.3.4, which look like addresses.

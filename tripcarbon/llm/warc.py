@@ -195,7 +195,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
 
     arrow = pa.schema({"page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "payload_bytes": pa.int64(),
-                       "payload_digest": pa.string(), "refers_to": pa.int64(), "payload": pa.binary()})
+                       "payload_digest": pa.string(), "refers_to": pa.int64(), "payload": pa.binary()})
     schema = "page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to bigint, payload binary"
     return index.select("archive", "offset", "length").mapInArrow(read, schema)
 
