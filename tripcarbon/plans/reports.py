@@ -219,4 +219,4 @@ def fleet_swap_co2(clean: DataFrame, lookup: DataFrame, window: ReportWindow) ->
     return swaps.join(totals, F.col("fleet") == F.col("vehicle_type")).select(
         "vehicle_type", "swap_vehicle_type", "fuel_type", "co2_grams_per_mile", "trips", "total_miles",
         (F.col("total_miles") * F.col("co2_grams_per_mile") / 1000).alias("total_co2_kgs"),
-    )
+    )

@@ -105,5 +105,5 @@ def reconcile_file_rows(raw: DataFrame, trip_files: DataFrame, manifests: DataFr
     status = (
         F.when(F.col("delivery_id").isNull(), "unlisted").when(F.col("declared_rows").isNull(), "undeclared")
         .when(difference == 0, "complete").when(difference < 0, "short").otherwise("surplus")
-    )
+    )
     return joined.select("file_name", "delivery_id", "declared_rows", "loaded_rows", difference.alias("difference"), status.alias("status"))
