@@ -15,8 +15,8 @@ _IN_WORD = (_BYTES >= 128) | _UPPER | ((_BYTES >= 97) & (_BYTES <= 122)) | ((_BY
 #: Bytes of words between white space: everything but blanks, tabs and line ends.
 SPACED = ~((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-#: Bytes of text per numpy pass; longer texts are taken whole.
-PIECE = 2 << 20
+#: Bytes of text per numpy pass, which needs about fifty times as much memory; longer texts are taken whole.
+PIECE = 512 << 10
 
 
 def mix(x: np.ndarray) -> np.ndarray:
