@@ -5,7 +5,10 @@ them. Each document keeps a segment tree: leaves are runs of pre-tokens with
 their length in characters and in tokens, inner nodes hold the sums of their
 two halves. An edit re-encodes the leaves that it touches, from a boundary that
 the edit can't have moved to the first old boundary that the new split meets
-again, and updates the sums above them.
+again, and updates the sums above them. Where an edit leaves far more or far
+fewer pre-tokens than its leaves should hold, they are divided anew, so a later edit
+encodes little again, however a text has grown. Trees are plain columns: stored with
+their texts, they serve the next run.
 """
 
 from __future__ import annotations
@@ -63,18 +66,26 @@ class TokenCounter:
     def build(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """``chars`` and ``sums`` of a text."""
         chars, tokens = self.leaves(self.split.findall(text))
-        width = 1 << (len(chars) - 1).bit_length()
+        return chars, self.tree(tokens)
+
+    @staticmethod
+    def tree(tokens: np.ndarray) -> np.ndarray:
+        """The sums above the token counts of all leaves."""
+        width = 1 << (len(tokens) - 1).bit_length()
         sums = np.zeros(2 * width, np.int64)
         sums[width : width + len(tokens)] = tokens
         while width > 1:
             width //= 2
             sums[width : 2 * width] = sums[2 * width : 4 * width : 2] + sums[2 * width + 1 : 4 * width : 2]
-        return chars, sums
+        return sums
 
-    def edit(self, text: str, chars: np.ndarray, sums: np.ndarray, start: int, length: int, new: str) -> tuple[str, int]:
-        """Replace ``length`` characters from ``start`` by ``new``; change the tree in place.
+    def edit(
+        self, text: str, chars: np.ndarray, sums: np.ndarray, start: int, length: int, new: str
+    ) -> tuple[str, np.ndarray, np.ndarray, int]:
+        """Replace ``length`` characters from ``start`` by ``new``.
 
-        Returns the edited text and how many characters were encoded.
+        Returns the edited text, its ``chars`` and ``sums``, and how many characters
+        were encoded. The given tree is changed in place where its leaves stay as many.
         """
         start = min(max(start, 0), len(text))
         end = min(start + max(length, 0), len(text))
@@ -83,24 +94,30 @@ class TokenCounter:
         # The split looks at most two characters past a pre-token, so leaves that end earlier than that are safe.
         first = int(np.searchsorted(ends, start - 1, "left"))
         begin = int(ends[first - 1]) if first else 0
-        old_ends = {int(e) + shift: i for i, e in reversed(list(enumerate(ends[first:], first))) if e >= end}
+        after = max(first, int(np.searchsorted(ends, end, "left")))
         pre_tokens, at, last = [], begin, len(chars) - 1
         for match in self.split.finditer(edited, begin):
             pre_tokens.append(match.group())
             at = match.end()
-            if at in old_ends and at >= start + len(new):
-                last = old_ends[at]
+            while after < last and ends[after] + shift < at:
+                after += 1
+            if ends[after] + shift == at >= start + len(new):
+                last = after
                 break
-        touched = slice(first, last + 1)
+        touched, width = slice(first, last + 1), len(sums) // 2
+        fewer, more = sorted([last + 1 - first, -(-len(pre_tokens) // LEAF) or 1])
+        if more > 2 * fewer:
+            new_chars, tokens = self.leaves(pre_tokens)
+            splice = lambda old, part: np.concatenate([old[:first], part, old[last + 1 :]])
+            return edited, splice(chars, new_chars), self.tree(splice(sums[width : width + len(chars)], tokens)), at - begin
         chars[touched], tokens = self.leaves(pre_tokens, last + 1 - first)
-        width = len(sums) // 2
         sums[width + first : width + last + 1] = tokens
         low, high = (width + first) // 2, (width + last) // 2
         while low:
             parents = np.arange(low, high + 1)
             sums[parents] = sums[2 * parents] + sums[2 * parents + 1]
             low, high = low // 2, high // 2
-        return edited, at - begin
+        return edited, chars, sums, at - begin
 
 
 def _ranks(df: DataFrame, file: str | None):
@@ -134,8 +151,8 @@ def count_tokens(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
 def apply_edits(counted: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Apply ``edits`` to counted texts: the edited text, its updated tree, and ``encoded_chars``.
 
-    ``counted`` has the columns of ``count_tokens`` and ``edits``, an array of
-    start, length and new text. Edits apply one after the other, each to the
+    ``counted`` has the columns of ``count_tokens``, computed now or stored by an earlier
+    run of either function, and ``edits``, an array of start, length and new text. Edits apply one after the other, each to the
     text that the one before left; places beyond the text's end mean its end,
     NULL edits change nothing.
     """
@@ -149,7 +166,7 @@ def apply_edits(counted: DataFrame, ranks_file: str | None = None) -> DataFrame:
                 text, tree, done = text.as_py(), (np.array(chars.values, np.int64), np.array(sums.values, np.int64)), 0
                 for edit in edits.as_py() or ():
                     if edit and None not in edit.values():
-                        text, n = counter.edit(text or "", *tree, **edit)
+                        text, *tree, n = counter.edit(text or "", *tree, **edit)
                         done += n
                 texts.append(text)
                 trees.append(tree)
