@@ -16,18 +16,22 @@ Only a file that is not Parquet counts as damaged: any other error, such as
 storage that doesn't answer, stops the load. A footer tells nothing about damaged
 data pages. If the load fails, executors decode the files one by one, and the
 load starts again without those that can't be read; undamaged folders pay nothing.
+
+``load_new_files`` keeps a catalogue of the files that it took in, a small table of
+path, size, time and schema. Later loads open only files that are new or changed.
 """
 
 from __future__ import annotations
 
 import logging
 import os
+import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +39,7 @@ from pyspark.sql import types as T
 from tripcarbon.schema import COLOURS, RAW_SCHEMA, ReportWindow
 from tripcarbon.sources.files import expected_files, rows_per_file
 from tripcarbon.sources.received import damaged_files
-from tripcarbon.sources.tables import read_table, write_table
+from tripcarbon.sources.tables import read_table, replace_partitions, write_table
 from tripcarbon.sources.trips import named_alike, to_raw, union_all
 
 log = logging.getLogger(__name__)
@@ -44,6 +48,9 @@ log = logging.getLogger(__name__)
 READERS = 16
 #: What the Parquet reader says about a file whose beginning, end or footer is damaged, or that is empty.
 DAMAGED = ("is not a Parquet file", "can not read class org.apache.parquet.format.FileMetaData", "UNABLE_TO_INFER_SCHEMA")
+#: One row per file taken in; ``schema`` is NULL if the file was damaged.
+CATALOGUE_SCHEMA = "path string, size bigint, modified_us bigint, schema string"
+RAW_PARTITIONS = ("vehicle_type", "source_year", "source_month")
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*_tripdata_*.parquet") -> list[str]:
@@ -129,20 +136,66 @@ def read_monthly_folder(spark: SparkSession, folder: str, window: ReportWindow =
     return raw, _status(spark, files, readable, raw, window)
 
 
-def load_monthly_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Replace the raw table by the rows of every undamaged monthly file in ``folder``."""
-    readable = readable_files(spark, list_files(spark, folder))
-
-    def load() -> None:
-        # A task reads few monthly files, each of which has a folder of its own.
-        write_table(_scan(spark, readable), table, ["vehicle_type", "source_year", "source_month"], gather=False)
-
+def _load_undamaged(
+    spark: SparkSession, readable: dict[str, T.StructType], load: Callable[[DataFrame, Iterable[str]], None]
+) -> dict[str, T.StructType]:
+    """Call ``load`` with the files' rows and paths, again without damaged files if it fails; returns the files loaded."""
     try:
-        load()
+        load(_scan(spark, readable), readable)
     except (PySparkException, Py4JJavaError):
         undamaged = without_damaged_pages(spark, readable)
         if len(undamaged) == len(readable):
             raise
-        readable = undamaged
-        load()
+        load(_scan(spark, undamaged), undamaged)
+        return undamaged
+    return readable
+
+
+def load_monthly_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Replace the raw table by the rows of every undamaged monthly file in ``folder``."""
+    # A task reads few monthly files, each of which has a folder of its own.
+    write = lambda raw, files: write_table(raw, table, RAW_PARTITIONS, gather=False)
+    _load_undamaged(spark, readable_files(spark, list_files(spark, folder)), write)
     return read_table(spark, table, RAW_SCHEMA)
+
+
+def new_files(spark: SparkSession, folder: str, catalogue: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Path, size and time of monthly files in ``folder`` that the catalogue doesn't hold as they are now.
+
+    Only the listing is read. ``years`` picks file years; all by default.
+    """
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*_tripdata_*.parquet").option("recursiveFileLookup", "true")
+    files = listing.load(folder).select("path", F.col("length").alias("size"), F.unix_micros("modificationTime").alias("modified_us"))
+    if years is not None:
+        files = files.where(F.regexp_extract("path", r"_(\d{4})-\d{2}\.parquet$", 1).isin([str(y) for y in years]))
+    try:
+        known = spark.read.schema(CATALOGUE_SCHEMA).parquet(catalogue)
+    except AnalysisException:  # nothing taken in yet
+        return files
+    return files.join(known, ["path", "size", "modified_us"], "left_anti")
+
+
+def load_new_files(spark: SparkSession, folder: str, table: str, catalogue: str, years: Iterable[int] | None = None) -> list[str]:
+    """Take the new and changed monthly files of ``folder`` into the raw table; returns the paths loaded.
+
+    Each replaces its own month's partition; no other file is opened and no other
+    partition touched. A damaged file leaves its month's earlier rows in place, with
+    a warning, and is tried again once it changes. So do files deleted from the
+    folder. Files are catalogued after their rows are written, so a stopped load is
+    simply started again. File names must be unique within the folder.
+    """
+    found = {r.path: r for r in new_files(spark, folder, catalogue, years).collect()}  # one row per file
+    named = {path: re.search(r"([^/]+)_tripdata_(\d{4})-(\d{2})\.parquet$", path) for path in found}
+    found = {path: row for path, row in found.items() if named[path] and named[path][1] in COLOURS}
+    if not found:
+        return []
+
+    def load(raw: DataFrame, files: Iterable[str]) -> None:
+        months = sorted({(f"{m[1]}_taxi", int(m[2]), int(m[3])) for m in map(named.get, files)})
+        if months:
+            replace_partitions(raw, table, RAW_PARTITIONS, months)
+
+    loaded = _load_undamaged(spark, readable_files(spark, list(found)), load)
+    rows = [(*row, loaded[path].json() if path in loaded else None) for path, row in found.items()]
+    spark.createDataFrame(rows, CATALOGUE_SCHEMA).coalesce(1).write.mode("append").parquet(catalogue)
+    return sorted(loaded)

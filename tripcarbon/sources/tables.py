@@ -75,7 +75,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions that ``df`` has rows for; the others stay as they were."""
-    df = df.hint("rebalance", *partition_by)
+    _overwrite(df.hint("rebalance", *partition_by), path, partition_by)
+
+
+def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
@@ -84,7 +87,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], ke
     observed = Observation()
     is_key = lambda key: reduce(and_, [F.col(c) == F.lit(v) for c, v in zip(partition_by, key)])
     counts = [F.count_if(is_key(key)).alias(f"rows_{i}") for i, key in enumerate(keys)]
-    overwrite_partitions(df.observe(observed, *counts), path, partition_by)
+    # Counted after the shuffle: adaptive execution drops whatever lies before one without rows, counts too.
+    _overwrite(df.hint("rebalance", *partition_by).observe(observed, *counts), path, partition_by)
     rest = T.StructType([f for f in df.schema.fields if f.name not in partition_by])
     for i, key in enumerate(keys):
         if not observed.get.get(f"rows_{i}"):
