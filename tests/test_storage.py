@@ -76,6 +76,18 @@ def test_streams_resume_and_survive_a_repeated_batch(spark, scratch_dir, job):
     assert not diff_rows(resumed, fresh) and diff_rows(resumed, first)
 
 
+def test_raw_stream_takes_a_backlog_in_bounded_batches(spark, scratch_dir):
+    write_inputs(scratch_dir, [])
+    for month in (1, 2, 3):
+        write(f"{scratch_dir}/yellow", f"yellow_tripdata_2024-{month:02d}", _month("yellow", month, 10, repeat=2), YELLOW_SCHEMA)
+    write(f"{scratch_dir}/green", "green_tripdata_2024-01", _month("green", 1, 5), GREEN_SCHEMA)
+    src, ck = _stream_sources(scratch_dir), f"{scratch_dir}/out/_ck"
+    got = streams.stream_raw_trips(spark, src, f"{scratch_dir}/out/table", ck, batch_bytes=1)
+    assert not diff_rows(rows(got), rows(raw_trips(spark, src)))
+    files = len(spark.read.parquet(src.yellow).inputFiles())
+    assert len([f for f in os.listdir(f"{ck}/commits") if f.isdigit()]) == files >= 3
+
+
 def test_stream_monthly_updates_late_rows(spark, scratch_dir):
     write_inputs(scratch_dir, [])
     write(f"{scratch_dir}/yellow", "yellow_tripdata_2024-03", _month("yellow", 3, 12), YELLOW_SCHEMA)

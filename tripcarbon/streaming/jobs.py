@@ -41,31 +41,39 @@ from tripcarbon.sources.tables import overwrite_partitions, read_table, write_ta
 from tripcarbon.sources.trips import absent_columns, conform, named_alike, standardize, to_raw, union_all
 
 
-def read_stream(spark: SparkSession, path: str) -> DataFrame:
+#: Bytes of a fleet's files that the raw table takes in per micro-batch. Its tasks sort their rows by
+#: partition before writing, so this bounds their memory, and what a restart repeats, however large the backlog.
+RAW_BATCH_BYTES = 256 << 20
+
+
+def read_stream(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
     """A file stream over ``path``: a folder of Parquet files, or one file in a folder.
 
     The schema is taken from the files present when the stream is defined.
+    With ``batch_bytes``, a micro-batch takes files up to that size, at least one; otherwise all there are.
     """
     table = spark.read.parquet(path)
-    return named_alike(_stream_files(spark, path, table.inputFiles(), table.schema))
+    return named_alike(_stream_files(spark, path, table.inputFiles(), table.schema, batch_bytes))
 
 
-def _stream_files(spark: SparkSession, path: str, files: list[str], schema: T.StructType) -> DataFrame:
+def _stream_files(spark: SparkSession, path: str, files: list[str], schema: T.StructType, batch_bytes: int | None = None) -> DataFrame:
     """Stream a table's folder, or its parent folder if the table is a single file, as Spark requires."""
     folder, name = os.path.split(path.rstrip("/"))
     reader = spark.readStream.schema(schema)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if len(files) == 1 and os.path.basename(os.path.dirname(files[0])) != name and os.path.basename(files[0]) == name:
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _fleet_streams(spark: SparkSession, sources: TripSources) -> dict[str, DataFrame]:
-    return {fleet: read_stream(spark, path) for fleet, path in sources.trips().items()}
+def _fleet_streams(spark: SparkSession, sources: TripSources, batch_bytes: int | None = None) -> dict[str, DataFrame]:
+    return {fleet: read_stream(spark, path, batch_bytes) for fleet, path in sources.trips().items()}
 
 
-def raw_trip_stream(spark: SparkSession, sources: TripSources) -> DataFrame:
+def raw_trip_stream(spark: SparkSession, sources: TripSources, batch_bytes: int | None = None) -> DataFrame:
     """Both fleets' streamed rows in the raw schema."""
-    return union_all(to_raw(df, fleet) for fleet, df in _fleet_streams(spark, sources).items())
+    return union_all(to_raw(df, fleet) for fleet, df in _fleet_streams(spark, sources, batch_bytes).items())
 
 
 def valid_trip_stream(spark: SparkSession, sources: TripSources) -> DataFrame:
@@ -135,9 +143,14 @@ def _rewrite_each_batch(df: DataFrame, table: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def stream_raw_trips(spark: SparkSession, sources: TripSources, table: str, checkpoint: str) -> DataFrame:
-    """Append streamed raw rows to the raw table, partitioned by fleet and file year."""
-    _append_to_table(raw_trip_stream(spark, sources), table, checkpoint, ["vehicle_type", "source_year"])
+def stream_raw_trips(
+    spark: SparkSession, sources: TripSources, table: str, checkpoint: str, batch_bytes: int = RAW_BATCH_BYTES
+) -> DataFrame:
+    """Append streamed raw rows to the raw table, partitioned by fleet and file year.
+
+    A backlog is taken in by several micro-batches of at most ``batch_bytes`` of each fleet's files.
+    """
+    _append_to_table(raw_trip_stream(spark, sources, batch_bytes), table, checkpoint, ["vehicle_type", "source_year"])
     return read_table(spark, table, RAW_SCHEMA)
 
 
