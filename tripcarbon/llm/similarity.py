@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcarbon.llm.hashing import Words, mix, pieces
-from tripcarbon.llm.text import free_shuffles, mark_known, schema_of, store
+from tripcarbon.llm.text import free_shuffles, leave_out, mark_known, schema_of, store
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -284,9 +284,10 @@ def _classes(docs: DataFrame, count_links: bool) -> tuple[DataFrame, DataFrame]:
     sketched = sketched.mapInArrow(_sketch, schema)
     sketches = store(sketched.withColumn("row", F.monotonically_increasing_id()), "sketches")
 
-    nodes = store(sketches.where("shingles_id is not null").groupBy("shingles_id").agg(F.min("row").alias("node")), "nodes")
-    buckets = sketches.select("row", "bands").join(nodes.select(F.col("node").alias("row")), "row")
-    buckets = buckets.select(F.col("row").alias("node"), F.explode("bands").alias("bucket"))
+    worded = sketches.where("shingles_id is not null")
+    nodes = store(worded.groupBy("shingles_id").agg(F.min("row").alias("node")), "nodes")
+    copies = store(worded.select("row", "shingles_id").join(nodes, "shingles_id").where("row != node").select("row"), "copies")
+    buckets = leave_out(worded.select("row", "bands"), "row", copies).select(F.col("row").alias("node"), F.explode("bands").alias("bucket"))
     firsts = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = store(buckets.join(firsts, "bucket"), "buckets")
     free_shuffles(docs.sparkSession)
@@ -322,10 +323,7 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     """One document of each class of similar texts, with its columns unchanged."""
     sketches, members = _classes(docs, count_links=False)
     free_shuffles(spark)
-    dropped = members.where("row != class").select("row")
-    marked = mark_known(sketches.select("doc", "row"), "row", dropped)
-    unsure = marked.where("known").join(dropped, "row", "left_anti")
-    return marked.where("not known").select("doc.*").union(unsure.select("doc.*"))
+    return leave_out(sketches.select("doc", "row"), "row", members.where("row != class").select("row")).select("doc.*")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,13 +68,24 @@ def mark_known(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     return marked.withColumn("known", known).drop("word", "bits")
 
 
+def leave_out(df: DataFrame, column: str, dropped: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is not in the one column of ``dropped``, of the same name.
+
+    Rows that go are never shuffled with their other columns, nor are those
+    that certainly stay. The few that the bit table can't tell from dropped
+    ones are found by ``column`` alone and only then moved.
+    """
+    marked = mark_known(df, column, dropped)
+    stays, unsure = marked.where("not known").drop("known"), marked.where("known").drop("known")
+    spared = unsure.select(column).join(dropped, column, "left_anti")
+    unsure = mark_known(unsure, column, spared).where("known").drop("known")
+    return stays.union(unsure.join(dropped, column, "left_anti").select(stays.columns))
+
+
 def without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in the one column of ``dropped``.
 
     Rows are told apart by a key that follows from their content, so nothing
-    has to be stored beside them, and only rows that may go are shuffled.
+    has to be stored beside them.
     """
-    dropped = dropped.toDF("key")
-    marked = mark_known(docs.select(F.struct("*").alias("doc"), key.alias("key")), "key", dropped)
-    unsure = marked.where("known").join(dropped, "key", "left_anti")
-    return marked.where("not known").select("doc.*").union(unsure.select("doc.*"))
+    return leave_out(docs.select(F.struct("*").alias("doc"), key.alias("key")), "key", dropped.toDF("key")).select("doc.*")
