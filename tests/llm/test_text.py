@@ -16,13 +16,13 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return sum(f.length() for f in map(files.apply, range(files.size())) if f.getName().startswith("shuffle_"))
 
 
-def test_large_rows_are_not_shuffled_to_be_dropped(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_large_rows_are_not_shuffled_to_be_dropped(spark, request):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
     rng = random.Random(1)
-    docs = session.createDataFrame([(i, rng.randbytes(10_000).hex()) for i in range(200)], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, rng.randbytes(10_000).hex()) for i in range(200)], "doc_id long, text string")
     before = shuffled_bytes(spark)
-    kept = without(docs, F.col("doc_id"), session.range(0, 200, 2))
+    kept = without(docs, F.col("doc_id"), spark.range(0, 200, 2))
     assert sorted(r.doc_id for r in kept.collect()) == list(range(1, 200, 2))
     assert shuffled_bytes(spark) - before < 200_000
 
